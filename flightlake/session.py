@@ -8,6 +8,7 @@ checkpoints go under the shared folder the session names in
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir to a folder all executors share")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No checkpoint folder: set spark.checkpoint.dir to a folder all executors share")
+        # A single-machine session (tests, notebooks) may use a fresh folder of its own.
+        configured = tempfile.mkdtemp(prefix="flightlake-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
