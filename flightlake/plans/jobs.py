@@ -21,7 +21,17 @@ from flightlake.operators.normalize import (NORMALIZED_COLUMNS, airline_candidat
                                             flight_candidates, normalize_records)
 from flightlake.operators.sequence import max_id, ranked
 from flightlake.plans.feed_load import FLIGHT_OUTPUT, plan_feed_load, rejection_summary
-from flightlake.session import DEFAULT_NOW, as_instant
+from flightlake.operators import lookups as L
+from flightlake.operators import validate as V
+from flightlake.plans.feed_load import write_feed_load
+from flightlake.plans.status import plan_status_updates
+from flightlake.plans.validated_load import plan_validated_load
+from flightlake.operators.changes import history_columns, update_with_timestamp
+from flightlake.session import as_instant, new_run_dir
+from flightlake.sources.zone import clustered_write, read_parquet
+from flightlake.spec import FLIGHTS, OPERATIONAL
+from flightlake.store import StoredTable
+from flightlake.tables import table_path
 from flightlake.sources.feed import FEED_ORDER, scan_records
 from flightlake.spec import AIRPORTS
 from flightlake.tables import read_table
@@ -178,5 +188,185 @@ def feed_outcomes(spark: SparkSession, folder: str, now=None) -> DataFrame:
     return rejection_summary(feed_load(spark, folder, now))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("dt", "F", "K")]
-_ = DEFAULT_NOW
+
+
+# Validation of the stored operational tables.
+
+def _operational(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {s.name: read_table(spark, folder, s.name) for s in OPERATIONAL}
+
+
+def not_null_report(spark: SparkSession, folder: str) -> DataFrame:
+    return V.not_null_violations(_operational(spark, folder))
+
+
+def primary_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    return V.primary_key_violations(_operational(spark, folder))
+
+
+def unique_report(spark: SparkSession, folder: str) -> DataFrame:
+    return V.unique_violations(_operational(spark, folder))
+
+
+def foreign_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    return V.foreign_key_violations(_operational(spark, folder))
+
+
+def same_airport_report(spark: SparkSession, folder: str) -> DataFrame:
+    return V.same_airport_violations(_operational(spark, folder))
+
+
+def time_order_report(spark: SparkSession, folder: str) -> DataFrame:
+    return V.time_order_violations(read_table(spark, folder, "flights"))
+
+
+def date_range_report(spark: SparkSession, folder: str) -> DataFrame:
+    return V.date_range_violations(read_table(spark, folder, "flight_schedules"))
+
+
+def length_report(spark: SparkSession, folder: str) -> DataFrame:
+    return V.length_violations(_operational(spark, folder))
+
+
+def type_report(spark: SparkSession, folder: str) -> DataFrame:
+    return V.type_violations(_operational(spark, folder))
+
+
+def rule_audit_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The full rule audit, written as a Parquet report and read back."""
+    out = out or new_run_dir(spark, label="rule-audit")
+    V.rule_audit(_operational(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+# Lookups.
+
+def flights_of(spark: SparkSession, folder: str, airline_ids=(3,), statuses=("delayed", "cancelled")) -> DataFrame:
+    return L.flights_by_attribute(read_table(spark, folder, "flights"), airline_id=airline_ids,
+                                  status=statuses)
+
+
+def flights_departing(spark: SparkSession, folder: str, start="2025-03-01T00:00:00Z",
+                      end="2025-03-08T00:00:00Z") -> DataFrame:
+    return L.flights_by_departure_range(read_table(spark, folder, "flights"), as_instant(start),
+                                        as_instant(end))
+
+
+def airports_in(spark: SparkSession, folder: str, cities=(), countries=("Norland", "Unknown")) -> DataFrame:
+    return L.airports_by_location(read_table(spark, folder, "airports"), cities, countries)
+
+
+def history_window(spark: SparkSession, folder: str, start="2025-03-01T00:00:00Z",
+                   end="2025-03-08T00:00:00Z") -> DataFrame:
+    return L.status_history_lookup(read_table(spark, folder, "flight_status_history"),
+                                   start=as_instant(start), end=as_instant(end))
+
+
+def statuses_as_of(spark: SparkSession, folder: str, t="2025-04-01T00:00:00Z") -> DataFrame:
+    return L.flight_status_as_of(read_table(spark, folder, "flight_status_history"), as_instant(t))
+
+
+def reloaded_flight_copies(spark: SparkSession, folder: str) -> DataFrame:
+    return L.reloaded_flights(read_table(spark, folder, "flights"))
+
+
+def schedules_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The timetable read back with the schema stored in its files."""
+    return read_parquet(spark, table_path(folder, "flight_schedules"))
+
+
+def clustered_flights(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Flights rewritten into departure-ordered files, read back."""
+    out = out or new_run_dir(spark, label="flights-clustered")
+    clustered_write(read_table(spark, folder, "flights"), out, "scheduled_departure")
+    return spark.read.parquet(out)
+
+
+# Status updates.
+
+def _status_inputs(spark: SparkSession, folder: str):
+    return (read_table(spark, folder, "flights"), read_table(spark, folder, "flight_status_history"),
+            read_table(spark, folder, "status_updates"))
+
+
+def status_run_summary(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """Applies every status update: writes the updated flights to a new location, appends the
+    history rows, and returns per flight the old and new status and the changes logged."""
+    now = as_instant(now)
+    flights, history, updates = _status_inputs(spark, folder)
+    run = plan_status_updates(flights, history, updates, now)
+    root = out or new_run_dir(spark, label="status-run")
+    run.flights.write.mode("overwrite").parquet(f"{root}/flights")
+    StoredTable(spark, "flight_status_history", root, table_path(folder, "flight_status_history")).append(
+        history_columns(run.history), 0)
+    return run.summary
+
+
+def flights_after_updates(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """The whole flights table after the status updates, written to a new location and read back."""
+    now = as_instant(now)
+    flights, _history, updates = _status_inputs(spark, folder)
+    updated = update_with_timestamp(flights, FLIGHTS, updates.dropDuplicates(["seq"]), ["status"], now)
+    out = out or new_run_dir(spark, label="flights-updated")
+    updated.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def status_changes(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """The history rows the status updates log, appended to the history table."""
+    now = as_instant(now)
+    flights, history, updates = _status_inputs(spark, folder)
+    run = plan_status_updates(flights, history, updates, now)
+    root = out or new_run_dir(spark, label="status-log")
+    table = StoredTable(spark, "flight_status_history", root)
+    table.append(history_columns(run.history), 0)
+    return table.read()
+
+
+# Feed loads that write.
+
+def _stored_tables(spark: SparkSession, folder: str, root: str) -> dict[str, StoredTable]:
+    tables = {n: StoredTable(spark, n, root, table_path(folder, n)) for n in FEED_TABLES}
+    tables.update({n: StoredTable(spark, n, root) for n in ("feed_flights", "feed_quarantine")})
+    return tables
+
+
+def ingest_feed(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """Loads the whole feed onto the stored tables (as one appended batch) and returns
+    the flights appended, read back from where they were written."""
+    now = as_instant(now)
+    root = out or new_run_dir(spark, label="feed-load")
+    tables = _stored_tables(spark, folder, root)
+    write_feed_load(plan_feed_load(_payloads(spark, folder), _feed_tables(spark, folder), now), tables, 0)
+    return tables["feed_flights"].read().select(*FLIGHT_OUTPUT)
+
+
+def load_payloads_whole(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """Loads each payload all-or-nothing; writes the accepted ones and returns one outcome per payload."""
+    now = as_instant(now)
+    result = plan_validated_load(_payloads(spark, folder), _feed_tables(spark, folder), now)
+    root = out or new_run_dir(spark, label="validated-load")
+    write_feed_load(result.load, _stored_tables(spark, folder, root), 0)
+    return result.outcome
+
+
+def append_feed_twice(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """Appends the feed's flight rows to the stored flights twice; returns the 2n appended rows."""
+    now = as_instant(now)
+    root = out or new_run_dir(spark, label="append-flights")
+    flights = StoredTable(spark, "flights", root, table_path(folder, "flights"))
+    normalized = _normalized(spark, folder, now)
+    candidates = flight_candidates(normalized, now).select("landed_at", "payload_id", "pos", *[
+        c for c in FLIGHTS.columns if c != "flight_id"])
+    for copy in (1, 2):
+        start = max_id(flights.read(), "flight_id")
+        numbered = ranked(candidates, list(FEED_ORDER), "flight_id", start)
+        flights.append(numbered.select(*FLIGHTS.columns), copy)
+    appended = flights.read().join(read_table(spark, folder, "flights").select("flight_id"),
+                                   "flight_id", "left_anti")
+    first_new = max_id(read_table(spark, folder, "flights"), "flight_id")
+    n = candidates.count()
+    return appended.select(
+        "flight_id",
+        F.when(F.col("flight_id") <= F.lit(first_new + n), 1).otherwise(2).cast("int").alias("copy"),
+        "flight_number", "scheduled_departure", "scheduled_arrival", "status")
