@@ -5,57 +5,87 @@ separator character and a time ``HH``, ``HH:MM``, ``HH:MM:SS``, ``HHMM`` or
 ``HHMMSS``, with a fraction of any length after '.' or ',' (cut, not rounded,
 to microseconds); optionally an offset ``Z``, ``±HH``, ``±HHMM`` or ``±HH:MM``.
 A naive text is read as UTC and a date alone is midnight.  Everything else
-(time only, week dates, ``dd.mm.yyyy``, surrounding blanks, invalid dates)
-gives null.
+(time only, week dates, ``dd.mm.yyyy``, surrounding blanks or line breaks,
+invalid dates) gives null.
+
+The text is matched once: one ``regexp_replace`` rewrites a matching text
+into its eight fields joined by ``|`` and the instant is assembled from the
+split fields.  Reading each capture group with its own ``regexp_extract``
+would run the pattern once per group and per use.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Groups: 1-3 dashed date, 4-6 compact date, 7 hour, 8-9 colon minute/second,
-# 10-11 compact minute/second, 12 fraction digits, 13 offset.
+# 10-11 compact minute/second, 12 fraction digits, 13 offset.  \z is the very
+# end of the text (a trailing line break does not match).
 ISO_INSTANT = (
     r"^(?:(\d{4})-(\d{2})-(\d{2})|(\d{4})(\d{2})(\d{2}))"
     r"(?:.(\d{2})(?::(\d{2})(?::(\d{2}))?|(\d{2})(\d{2})?)?"
     r"(?:[.,](\d+))?"
-    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
 
+# The fields year, month, day, hour, minute, second, fraction, offset; a group
+# that took no part in the match is replaced by nothing.
+_FIELDS = "$1$4|$2$5|$3$6|$7|$8$10|$9$11|$12|$13"
+
 _CANONICAL = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 
-def _group(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, ISO_INSTANT, i)
+def iso_fields(c: Column) -> Column:
+    """The eight text fields of an accepted ISO 8601 text (empty when absent), or null."""
+    return F.when(c.rlike(ISO_INSTANT), F.split(F.regexp_replace(c, ISO_INSTANT, _FIELDS), r"\|"))
 
 
-def _first(*parts: Column, default: str = "") -> Column:
-    return F.coalesce(*[F.nullif(p, F.lit("")) for p in parts], F.lit(default))
+def instant_from_fields(fields: Column) -> Column:
+    """The instant the fields of :func:`iso_fields` denote, or null when out of range.
 
+    ``fields`` should be a column reference: each field is read several times.
+    """
+    def field(i: int, default: str | None = None) -> Column:
+        value = fields.getItem(i)
+        return value if default is None else F.when(value == "", F.lit(default)).otherwise(value)
 
-def parse_iso_instant(c: Column) -> Column:
-    """The instant an ISO 8601 text denotes, or null when the text is not an accepted form."""
-    year = _first(_group(c, 1), _group(c, 4))
-    month = _first(_group(c, 2), _group(c, 5))
-    day = _first(_group(c, 3), _group(c, 6))
-    hour = _first(_group(c, 7), default="00")
-    minute = _first(_group(c, 8), _group(c, 10), default="00")
-    second = _first(_group(c, 9), _group(c, 11), default="00")
-    fraction = F.rpad(F.substring(_group(c, 12), 1, 6), 6, "0")
-    off = _group(c, 13)
+    hour, minute, second = field(3, "00"), field(4, "00"), field(5, "00")
+    fraction = F.rpad(F.substring(field(6), 1, 6), 6, "0")
+    off = field(7)
     offset = (
         F.when((off == "") | (off == "Z"), F.lit("+00:00"))
         .when(F.length(off) == 3, F.concat(off, F.lit(":00")))
         .when(F.length(off) == 5, F.concat(F.substring(off, 1, 3), F.lit(":"), F.substring(off, 4, 2)))
         .otherwise(off)
     )
-    text = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), hour, F.lit(":"), minute,
-                    F.lit(":"), second, F.lit("."), fraction, offset)
+    text = F.concat(field(0), F.lit("-"), field(1), F.lit("-"), field(2), F.lit(" "), hour, F.lit(":"),
+                    minute, F.lit(":"), second, F.lit("."), fraction, offset)
     in_range = (hour.cast("int") <= 23) & (minute.cast("int") <= 59) & (second.cast("int") <= 59)
-    return F.when(c.rlike(ISO_INSTANT) & in_range, F.try_to_timestamp(text, F.lit(_CANONICAL)))
+    return F.when(fields.isNotNull() & in_range, F.try_to_timestamp(text, F.lit(_CANONICAL)))
+
+
+def parse_iso_instant(c: Column) -> Column:
+    """The instant an ISO 8601 text denotes, or null when the text is not an accepted form.
+
+    For many rows prefer :func:`with_instants`, which matches each text once.
+    """
+    return instant_from_fields(iso_fields(c))
+
+
+def with_instants(df: DataFrame, texts: dict[str, Column], keep: list[str | Column]) -> DataFrame:
+    """``keep`` plus one parsed instant per entry of ``texts`` (output name to text column).
+
+    The fields are computed in their own projection; the optimizer keeps it
+    apart because its output is read more than once, so the pattern runs once
+    per text.
+    """
+    staged = df.select(*keep, *[iso_fields(c).alias(f"_iso_{name}") for name, c in texts.items()])
+    names = [c for c in staged.columns if not c.startswith("_iso_")]
+    return staged.select(*names, *[instant_from_fields(F.col(f"_iso_{name}")).alias(name)
+                                   for name in texts])
 
 
 def fallback_instant(now: dt.datetime, year: int = 2025) -> dt.datetime:

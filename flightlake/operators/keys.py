@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flightlake.functions.codes import fixed_width_key, pad_fixed
 from flightlake.operators.sequence import max_id, ranked
+from flightlake.session import literal_rows
 from flightlake.spec import AIRCRAFT_TYPES, AIRCRAFTS, AIRLINES, AIRPORTS
 
 KEY = "_key"
@@ -150,7 +151,7 @@ def _seed_frame(table: DataFrame, rows: list[dict], now: dt.datetime) -> DataFra
     stamp = now.astimezone(dt.timezone.utc)
     data = [tuple(stamp if f.name in ("created_at", "updated_at") else r.get(f.name) for f in fields)
             for r in rows]
-    return spark.createDataFrame(data, table.schema)
+    return literal_rows(spark, data, table.schema)
 
 
 def _add_absent(table: DataFrame, seeds: DataFrame, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.codes import truncate_code
-from flightlake.functions.timestamps import fallback_instant, parse_iso_instant
+from flightlake.functions.timestamps import fallback_instant, with_instants
 
 # Feed keys the loader reads, and the defaults it uses when a key is absent.
 FLIGHT_NUMBER_KEY = "OD_FLIGHT_NUMBER"
@@ -47,26 +47,28 @@ def _with_default(record: Column, key: str, default: str) -> Column:
     return F.when(F.map_contains_key(record, key), _value(record, key)).otherwise(F.lit(default))
 
 
-def feed_times(record: Column, key: str, now: dt.datetime, fallback_year: int = FALLBACK_YEAR) -> Column:
-    fallback = F.lit(fallback_instant(now, fallback_year)).cast("timestamp")
-    return F.coalesce(parse_iso_instant(_value(record, key)), fallback)
-
-
 def normalize_records(records: DataFrame, now: dt.datetime,
                       fallback_year: int = FALLBACK_YEAR) -> DataFrame:
-    """The eight loader fields of each scanned record; keeps landed_at, payload_id, pos."""
+    """The eight loader fields of each scanned record; keeps landed_at, payload_id, pos.
+
+    A time that is absent, null or not accepted ISO 8601 falls back to the
+    batch clock with its year replaced.
+    """
     rec = F.col("record")
-    return records.select(
-        "landed_at", "payload_id", "pos",
-        _with_default(rec, FLIGHT_NUMBER_KEY, DEFAULT_FLIGHT_NUMBER).alias("flight_number"),
-        truncate_code(_value(rec, AIRLINE_CODE_KEY)).alias("airline_code"),
-        _with_default(rec, AIRLINE_NAME_KEY, DEFAULT_AIRLINE_NAME).alias("airline_name"),
-        truncate_code(_value(rec, PLANE_CODE_KEY)).alias("plane_code"),
-        truncate_code(_value(rec, DEPARTURE_CODE_KEY)).alias("departure_code"),
-        truncate_code(_value(rec, ARRIVAL_CODE_KEY)).alias("arrival_code"),
-        feed_times(rec, DEPARTURE_TIME_KEY, now, fallback_year).alias("scheduled_departure"),
-        feed_times(rec, ARRIVAL_TIME_KEY, now, fallback_year).alias("scheduled_arrival"),
-    )
+    fallback = F.lit(fallback_instant(now, fallback_year)).cast("timestamp")
+    parsed = with_instants(
+        records,
+        {"scheduled_departure": _value(rec, DEPARTURE_TIME_KEY),
+         "scheduled_arrival": _value(rec, ARRIVAL_TIME_KEY)},
+        keep=["landed_at", "payload_id", "pos",
+              _with_default(rec, FLIGHT_NUMBER_KEY, DEFAULT_FLIGHT_NUMBER).alias("flight_number"),
+              truncate_code(_value(rec, AIRLINE_CODE_KEY)).alias("airline_code"),
+              _with_default(rec, AIRLINE_NAME_KEY, DEFAULT_AIRLINE_NAME).alias("airline_name"),
+              truncate_code(_value(rec, PLANE_CODE_KEY)).alias("plane_code"),
+              truncate_code(_value(rec, DEPARTURE_CODE_KEY)).alias("departure_code"),
+              truncate_code(_value(rec, ARRIVAL_CODE_KEY)).alias("arrival_code")])
+    return parsed.withColumns({c: F.coalesce(F.col(c), fallback)
+                               for c in ("scheduled_departure", "scheduled_arrival")})
 
 
 def distinct_time_texts(records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from flightlake.session import cut_lineage
+from flightlake.session import cut_lineage, literal_rows
 
 _BUCKET = "_range_bucket"
 _BASE = "_range_base"
@@ -42,7 +42,7 @@ def ranked(df: DataFrame, order: list[str | Column], name: str, start: int = 0,
     for bucket, size in sizes:
         offsets.append((bucket, running))
         running += size
-    base = spark.createDataFrame(offsets, f"{_BUCKET} int, {_BASE} long")
+    base = literal_rows(spark, offsets, f"{_BUCKET} int, {_BASE} long")
     # At most one row per range partition: a bounded broadcast.
     within = Window.partitionBy(_BUCKET).orderBy(*order)
     return (ranges.join(F.broadcast(base), _BUCKET)

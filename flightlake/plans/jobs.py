@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.functions.codes import pad_fixed
-from flightlake.functions.timestamps import parse_iso_instant
+from flightlake.functions.timestamps import with_instants
 from flightlake.operators import keys as K
 from flightlake.operators.normalize import (NORMALIZED_COLUMNS, airline_candidates,
                                             airport_candidates, distinct_time_texts,
@@ -60,7 +60,7 @@ def normalized_records(spark: SparkSession, folder: str, now=None) -> DataFrame:
 def time_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct departure or arrival time text of the feed and the instant it denotes."""
     texts = distinct_time_texts(scan_records(_payloads(spark, folder)))
-    return texts.select("value", parse_iso_instant(F.col("value")).alias("parsed"))
+    return with_instants(texts, {"parsed": F.col("value")}, keep=["value"])
 
 
 def airline_rows(spark: SparkSession, folder: str, now=None) -> DataFrame:

@@ -45,7 +45,7 @@ def plan_validated_load(payloads: DataFrame, tables: dict[str, DataFrame], now:
     airlines = seed_airlines(tables["airlines"], now)
     sizes = cut_lineage(payload_sizes(payloads))
     lookup = bounded_broadcast(code_lookup(airlines, "iata_code", "airline_id", "stored_airline_id"))
-    flagged = record_rules(normalize_records(scan_records(payloads), now))
+    flagged = cut_lineage(record_rules(normalize_records(scan_records(payloads), now)))
     recs = (flagged.withColumn("_k", fixed_width_key(F.col("airline_code")))
             .join(lookup, F.col("_k") == F.col(KEY), "left").drop(KEY))
     name_bad = F.col("r_name_null") | F.col("r_name_long")

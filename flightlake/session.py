@@ -8,10 +8,13 @@ checkpoints go under the shared folder the session names in
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DEFAULT_NOW = dt.datetime(2024, 3, 15, 12, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -81,3 +84,43 @@ def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified form of ``path`` (scheme and authority), for comparing locations."""
     fs, jpath = hadoop_path(spark, path)
     return str(fs.makeQualified(jpath).toString()).rstrip("/")
+
+
+def _sql_literal(value, data_type) -> str:
+    """``value`` as a Spark SQL literal cast to ``data_type``."""
+    if value is None:
+        text = "NULL"
+    elif isinstance(value, bool):
+        text = "TRUE" if value else "FALSE"
+    elif isinstance(value, int):
+        text = str(value)
+    elif isinstance(value, dt.datetime):
+        text = "'" + value.isoformat() + "'"
+    elif isinstance(value, (dt.date, float, Decimal)):
+        text = "'" + str(value) + "'"
+    elif isinstance(value, str):
+        text = "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    else:
+        raise TypeError(f"no literal form for {type(value).__name__}")
+    return f"CAST({text} AS {data_type.simpleString()})"
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A small DataFrame of literal rows, built as a JVM-side plan.
+
+    ``createDataFrame`` on Python rows scans a Python RDD, so every job that
+    reads it starts Python workers; literals inlined into the plan do not.
+    The rows go over as one SQL expression, so building the frame is a single
+    call.  Meant for a handful of rows (seeds, outcome labels, partition
+    offsets).
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    fields = schema.fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = ", ".join(
+        "named_struct(" + ", ".join(f"'{f.name}', {_sql_literal(v, f.dataType)}"
+                                    for f, v in zip(fields, row)) + ")"
+        for row in rows)
+    return spark.range(1).selectExpr(f"inline(array({structs}))")

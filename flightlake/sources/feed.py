@@ -40,13 +40,33 @@ def good_body(body: Column, parsed: Column) -> Column:
     ).alias("good")
 
 
+def spread(payloads: DataFrame) -> DataFrame:
+    """``payloads`` spread over the session's default parallelism when the scan yields fewer splits.
+
+    A landing folder of a few large files (or one row group) gives only a few
+    scan tasks, and parsing is the expensive step, so such a scan is dealt
+    round-robin to all cores first.  A scan with enough splits is left alone
+    and costs no shuffle.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() >= cores:
+        return payloads
+    return payloads.repartition(cores)
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
-    """Payload rows with ``records`` (the parsed array, null when bad) and ``good``."""
-    parsed = parsed_body(F.col("body"))
-    good = good_body(F.col("body"), parsed)
-    return payloads.select(
+    """Payload rows with ``records`` (the parsed array, null when bad) and ``good``.
+
+    The body is parsed in a projection of its own; the next one reads the
+    parsed value several times, so the optimizer keeps the two apart and each
+    body is parsed once.
+    """
+    parsed = payloads.select("payload_id", "landed_at", "body",
+                             parsed_body(F.col("body")).alias("_parsed"))
+    good = good_body(F.col("body"), F.col("_parsed"))
+    return parsed.select(
         "payload_id", "landed_at",
-        F.when(good, parsed).alias("records"),
+        F.when(good, F.col("_parsed")).alias("records"),
         F.coalesce(good, F.lit(False)).alias("good"),
     )
 
@@ -61,19 +81,22 @@ def scan_records(payloads: DataFrame, on_bad: str = "skip") -> DataFrame:
 
     ``on_bad='fail'`` makes the job raise as soon as a task meets a bad body;
     ``'skip'`` leaves bad payloads out (list them with :func:`bad_payloads`).
+    A bad body has null records and an empty array has none, so neither
+    yields a row.  The explode is the outer form, followed by a filter on the
+    position: the inner form would make the optimizer add a size filter
+    under it that parses the body again.
     """
     if on_bad not in ("skip", "fail"):
         raise ValueError("on_bad must be 'skip' or 'fail'")
-    classified = classify_payloads(payloads)
+    classified = classify_payloads(spread(payloads))
     if on_bad == "fail":
         classified = classified.withColumn(
             "records",
             F.when(F.col("good"), F.col("records")).otherwise(F.raise_error(
                 F.concat(F.lit("bad feed payload "), F.col("payload_id").cast("string")))))
-    else:
-        classified = classified.filter(F.col("good"))
-    return classified.select(
-        "landed_at", "payload_id", F.posexplode("records").alias("pos", "record"))
+    return (classified
+            .select("landed_at", "payload_id", F.posexplode_outer("records").alias("pos", "record"))
+            .filter(F.col("pos").isNotNull()))
 
 
 def payload_sizes(payloads: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ FALLBACK = NOW.replace(year=2025)
 _DATE = r"(?:(?P<y>\d{4})-(?P<m>\d{2})-(?P<d>\d{2})|(?P<y2>\d{4})(?P<m2>\d{2})(?P<d2>\d{2}))"
 _TIME = (r"(?:.(?P<H>\d{2})(?::(?P<M>\d{2})(?::(?P<S>\d{2}))?|(?P<M2>\d{2})(?P<S2>\d{2})?)?"
          r"(?:[.,](?P<f>\d+))?(?P<z>Z|[+-]\d{2}(?::?\d{2})?)?)?")
-ISO = re.compile("^" + _DATE + _TIME + "$")
+ISO = re.compile("^" + _DATE + _TIME + r"\Z")
 
 
 def parse_iso(text):
