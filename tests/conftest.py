@@ -16,6 +16,7 @@ TABLES = ("feed_payloads", "airlines", "airports", "aircraft_types", "aircrafts"
 
 
 def data_dir(scale: str = "sf0.01") -> str:
+    """A folder of test tables under TEST_DATA_DIR: a scale (sf0.001, sf0.01, sf0.1) or odd."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -32,9 +33,10 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def folder() -> str:
-    return data_dir()
+# "odd" holds a small copy of the tables with nulls, repeated rows and repeated keys.
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def folder(request) -> str:
+    return data_dir(request.param)
 
 
 @pytest.fixture(scope="session")
