@@ -48,8 +48,8 @@ def _with_default(record: Column, key: str, default: str) -> Column:
 
 
 def normalize_records(records: DataFrame, now: dt.datetime,
-                      fallback_year: int = FALLBACK_YEAR) -> DataFrame:
-    """The eight loader fields of each scanned record; keeps landed_at, payload_id, pos.
+                      fallback_year: int = FALLBACK_YEAR, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The eight loader fields of each scanned record; keeps landed_at, payload_id, pos and ``keep``.
 
     A time that is absent, null or not accepted ISO 8601 falls back to the
     batch clock with its year replaced.
@@ -60,7 +60,7 @@ def normalize_records(records: DataFrame, now: dt.datetime,
         records,
         {"scheduled_departure": _value(rec, DEPARTURE_TIME_KEY),
          "scheduled_arrival": _value(rec, ARRIVAL_TIME_KEY)},
-        keep=["landed_at", "payload_id", "pos",
+        keep=["landed_at", "payload_id", *keep, "pos",
               _with_default(rec, FLIGHT_NUMBER_KEY, DEFAULT_FLIGHT_NUMBER).alias("flight_number"),
               truncate_code(_value(rec, AIRLINE_CODE_KEY)).alias("airline_code"),
               _with_default(rec, AIRLINE_NAME_KEY, DEFAULT_AIRLINE_NAME).alias("airline_name"),

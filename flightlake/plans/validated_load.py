@@ -24,7 +24,7 @@ from flightlake.operators.keys import KEY, bounded_broadcast, code_lookup, seed_
 from flightlake.operators.normalize import normalize_records
 from flightlake.plans.feed_load import FeedLoad, plan_feed_load, record_rules
 from flightlake.session import cut_lineage
-from flightlake.sources.feed import payload_sizes, scan_records
+from flightlake.sources.feed import scan_payloads
 
 MAX_ROUNDS = 1000
 
@@ -43,9 +43,14 @@ def _batch_order(prefix: str = "") -> Column:
 
 def plan_validated_load(payloads: DataFrame, tables: dict[str, DataFrame], now: dt.datetime) -> ValidatedLoad:
     airlines = seed_airlines(tables["airlines"], now)
-    sizes = cut_lineage(payload_sizes(payloads))
+    # One pass over the payloads gives both the flagged records and each payload's size.
+    scanned = cut_lineage(record_rules(normalize_records(scan_payloads(payloads), now, keep=("good",))))
+    sizes = cut_lineage(scanned.groupBy("payload_id", "landed_at", "good")
+                        .agg(F.count("pos").alias("_n"))
+                        .select("payload_id", "landed_at", "good",
+                                F.when(F.col("good"), F.col("_n")).alias("records")))
     lookup = bounded_broadcast(code_lookup(airlines, "iata_code", "airline_id", "stored_airline_id"))
-    flagged = cut_lineage(record_rules(normalize_records(scan_records(payloads), now)))
+    flagged = scanned.filter(F.col("pos").isNotNull()).drop("good")
     recs = (flagged.withColumn("_k", fixed_width_key(F.col("airline_code")))
             .join(lookup, F.col("_k") == F.col(KEY), "left").drop(KEY))
     name_bad = F.col("r_name_null") | F.col("r_name_long")

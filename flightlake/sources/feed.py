@@ -76,15 +76,15 @@ def bad_payloads(payloads: DataFrame) -> DataFrame:
     return classify_payloads(payloads).filter(~F.col("good")).select("payload_id", "landed_at")
 
 
-def scan_records(payloads: DataFrame, on_bad: str = "skip") -> DataFrame:
-    """One row per element of every good payload: landed_at, payload_id, pos, record.
-
-    ``on_bad='fail'`` makes the job raise as soon as a task meets a bad body;
-    ``'skip'`` leaves bad payloads out (list them with :func:`bad_payloads`).
-    A bad body has null records and an empty array has none, so neither
-    yields a row.  The explode is the outer form, followed by a filter on the
-    position: the inner form would make the optimizer add a size filter
-    under it that parses the body again.
+def scan_payloads(payloads: DataFrame, on_bad: str = "skip") -> DataFrame:
+    """One row per element of every good payload, plus one row for each payload with none.
+
+    Columns landed_at, payload_id, good, pos, record.  A bad body and an empty
+    array give a single row with null pos and record, so a load can list bad
+    payloads from the same scan as its records instead of parsing again.
+    ``on_bad='fail'`` makes the job raise as soon as a task meets a bad body.
+    The explode is the outer form: the inner form would make the optimizer
+    add a size filter under it that parses the body again.
     """
     if on_bad not in ("skip", "fail"):
         raise ValueError("on_bad must be 'skip' or 'fail'")
@@ -94,9 +94,18 @@ def scan_records(payloads: DataFrame, on_bad: str = "skip") -> DataFrame:
             "records",
             F.when(F.col("good"), F.col("records")).otherwise(F.raise_error(
                 F.concat(F.lit("bad feed payload "), F.col("payload_id").cast("string")))))
-    return (classified
-            .select("landed_at", "payload_id", F.posexplode_outer("records").alias("pos", "record"))
-            .filter(F.col("pos").isNotNull()))
+    return classified.select("landed_at", "payload_id", "good",
+                             F.posexplode_outer("records").alias("pos", "record"))
+
+
+def scan_records(payloads: DataFrame, on_bad: str = "skip") -> DataFrame:
+    """One row per element of every good payload: landed_at, payload_id, pos, record.
+
+    ``'skip'`` leaves bad payloads out (list them with :func:`bad_payloads`);
+    ``'fail'`` raises on the first bad body.
+    """
+    return (scan_payloads(payloads, on_bad).filter(F.col("pos").isNotNull())
+            .select("landed_at", "payload_id", "pos", "record"))
 
 
 def payload_sizes(payloads: DataFrame) -> DataFrame:
