@@ -58,18 +58,46 @@ def update_with_timestamp(table: DataFrame, spec: TableSpec, updates: DataFrame,
     return joined.select(*out)
 
 
-def status_steps(flights: DataFrame, updates: DataFrame, order: str = "seq") -> DataFrame:
+def status_steps(flights: DataFrame, updates: DataFrame, order: str = "seq",
+                 buckets: int | None = None) -> DataFrame:
     """Each update to a stored flight with the status just before it.
 
     ``previous`` is the flight's previous update's status, or the stored
     status for its first update.  Updates naming no flight are dropped.
+    ``order`` must be unique per update.
+
+    A window over each flight alone would put a flight holding a third of all
+    updates into one task.  Instead the order range is cut into ``buckets``
+    equal-width slices (default: the shuffle partitions) and the window runs
+    per flight and slice.  The first update of a slice takes the last status
+    of the flight's previous slice, found by a window over one row per flight
+    and slice.
     """
+    spark = updates.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = flights.select("flight_id", F.col("status").alias("_stored")).dropDuplicates(["flight_id"])
     joined = updates.join(stored, "flight_id")
-    w = Window.partitionBy("flight_id").orderBy(order)
-    first = F.row_number().over(w) == 1
-    previous = F.when(first, F.col("_stored")).otherwise(F.lag("status").over(w))
-    return joined.withColumn("previous", previous).withColumnRenamed("_stored", "stored_status")
+    lo, hi = updates.agg(F.min(order), F.max(order)).first()
+    width = max(1, -(-((hi or 0) - (lo or 0) + 1) // n))
+    sliced = joined.withColumn("_slice", F.floor((F.col(order) - F.lit(lo or 0)) / F.lit(width)))
+
+    per_slice = (sliced.groupBy("flight_id", "_slice")
+                 .agg(F.max_by("status", order).alias("_last")))
+    slices = Window.partitionBy("flight_id").orderBy("_slice")
+    carried = per_slice.select(
+        "flight_id", "_slice",
+        (F.row_number().over(slices) == 1).alias("_first_slice"),
+        F.lag("_last").over(slices).alias("_carry"))
+
+    w = Window.partitionBy("flight_id", "_slice").orderBy(order)
+    first_in_slice = F.row_number().over(w) == 1
+    previous = (F.when(first_in_slice & F.col("_first_slice"), F.col("_stored"))
+                .when(first_in_slice, F.col("_carry"))
+                .otherwise(F.lag("status").over(w)))
+    return (sliced.join(carried, ["flight_id", "_slice"])
+            .withColumn("previous", previous)
+            .withColumnRenamed("_stored", "stored_status")
+            .drop("_slice", "_first_slice", "_carry"))
 
 
 def status_change_log(steps: DataFrame, start_id: int, now: dt.datetime, remark: str = STATUS_REMARK,

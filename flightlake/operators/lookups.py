@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from flightlake.operators.keys import bounded_broadcast
 
 FLIGHT_ATTRIBUTES = ("airline_id", "aircraft_id", "departure_airport_id", "arrival_airport_id", "status")
 
@@ -84,11 +86,17 @@ def reloaded_flights(flights: DataFrame) -> DataFrame:
     """Flights loaded more than once under new ids, by (flight_number, scheduled_departure).
 
     Each flight other than the smallest id of its natural key gives one row
-    with that kept id.
+    with that kept id.  The keys held more than once come from a partial
+    aggregation, so a key shared by a third of all flights costs one small
+    record per task; they are broadcast only when a bounded count shows few.
+    Keys compare null-safely, as a window partition groups nulls.
     """
     key = ["flight_number", "scheduled_departure"]
-    kept = Window.partitionBy(*key)
-    return (flights.select("flight_id", *key)
-            .withColumn("kept_flight_id", F.min("flight_id").over(kept))
+    rows = flights.select("flight_id", *key)
+    repeated = (rows.groupBy(*[F.col(k).alias("_" + k) for k in key])
+                .agg(F.min("flight_id").alias("kept_flight_id"), F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).drop("_n"))
+    match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col("_" + k)) for k in key])
+    return (rows.join(bounded_broadcast(repeated), match)
             .filter(F.col("flight_id") != F.col("kept_flight_id"))
             .select("flight_id", "kept_flight_id", *key))
