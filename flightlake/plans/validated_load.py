@@ -103,7 +103,8 @@ def plan_validated_load(payloads: DataFrame, tables: dict[str, DataFrame], now:
     outcome = cut_lineage(outcome)
     first = (outcome.filter(~F.col("accepted")).agg(F.min(_batch_order()).alias("o")).first()["o"])
     chosen = payloads.join(accepted.select("payload_id"), "payload_id", "left_semi")
-    load = plan_feed_load(chosen, tables, now)
+    load = plan_feed_load(chosen, tables, now,
+                          flagged=scanned.join(accepted.select("payload_id"), "payload_id", "left_semi"))
     return ValidatedLoad(outcome=outcome.drop("landed_at"), load=load, first_rejected=first)
 
 
