@@ -350,6 +350,17 @@ def load_payloads_whole(spark: SparkSession, folder: str, now=None, out: str | N
     return result.outcome
 
 
+def load_payloads_until_reject(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """Loads payloads all-or-nothing in landed order and stops at the first rejected one;
+    writes the payloads loaded before it and returns each payload's status."""
+    now = as_instant(now)
+    result = plan_validated_load(_payloads(spark, folder), _feed_tables(spark, folder), now,
+                                 stop_at_first=True)
+    root = out or new_run_dir(spark, label="validated-load-stop")
+    write_feed_load(result.load, _stored_tables(spark, folder, root), 0)
+    return result.outcome
+
+
 def append_feed_twice(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
     """Appends the feed's flight rows to the stored flights twice; returns the 2n appended rows."""
     now = as_instant(now)

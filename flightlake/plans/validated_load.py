@@ -32,7 +32,8 @@ MAX_ROUNDS = 1000
 @dataclass
 class ValidatedLoad:
     outcome: DataFrame        # payload_id, accepted, records, bad_records
-    load: FeedLoad            # the feed load of the accepted payloads
+                              # (stop_at_first: payload_id, status, records, bad_records)
+    load: FeedLoad            # the feed load of the accepted (stop_at_first: loaded) payloads
     first_rejected: object    # (landed_at, payload_id) of the first rejected payload, or None
 
 
@@ -41,7 +42,15 @@ def _batch_order(prefix: str = "") -> Column:
                     F.col(prefix + "payload_id").alias("payload_id"))
 
 
-def plan_validated_load(payloads: DataFrame, tables: dict[str, DataFrame], now: dt.datetime) -> ValidatedLoad:
+def plan_validated_load(payloads: DataFrame, tables: dict[str, DataFrame], now: dt.datetime,
+                        stop_at_first: bool = False) -> ValidatedLoad:
+    """Plans the all-or-nothing load of ``payloads`` onto ``tables``.
+
+    With ``stop_at_first`` the load ends at the first rejected payload: the
+    payloads before it load, it is rejected and every later one is left
+    unattempted.  The first rejected payload is the same in both modes, since
+    every payload before it is accepted either way.
+    """
     airlines = seed_airlines(tables["airlines"], now)
     # One pass over the payloads gives both the flagged records and each payload's size.
     scanned = cut_lineage(record_rules(normalize_records(scan_payloads(payloads), now, keep=("good",))))
@@ -102,15 +111,37 @@ def plan_validated_load(payloads: DataFrame, tables: dict[str, DataFrame], now:
                        .cast("int").alias("bad_records")))
     outcome = cut_lineage(outcome)
     first = (outcome.filter(~F.col("accepted")).agg(F.min(_batch_order()).alias("o")).first()["o"])
+    if stop_at_first:
+        outcome = _stopped_outcome(outcome, first)
+        accepted = outcome.filter(F.col("status") == "loaded").select("payload_id")
     chosen = payloads.join(accepted.select("payload_id"), "payload_id", "left_semi")
     load = plan_feed_load(chosen, tables, now,
                           flagged=scanned.join(accepted.select("payload_id"), "payload_id", "left_semi"))
     return ValidatedLoad(outcome=outcome.drop("landed_at"), load=load, first_rejected=first)
 
 
+def _first_struct(first) -> Column:
+    lt, pid = first
+    return F.struct(F.lit(lt).alias("landed_at"), F.lit(pid).alias("payload_id"))
+
+
+def _stopped_outcome(outcome: DataFrame, first) -> DataFrame:
+    """Per payload: loaded before the first rejected one, that one rejected, later ones
+    not attempted (their record count kept, their bad records unknown)."""
+    if first is None:
+        status = F.lit("loaded")
+    else:
+        status = (F.when(_batch_order() < _first_struct(first), "loaded")
+                  .when(_batch_order() == _first_struct(first), "rejected")
+                  .otherwise("not_attempted"))
+    return (outcome.withColumn("status", status)
+            .select("payload_id", "landed_at", "status", "records",
+                    F.when(F.col("status") != "not_attempted", F.col("bad_records"))
+                    .cast("int").alias("bad_records")))
+
+
 def before_first_rejected(payloads: DataFrame, result: ValidatedLoad) -> DataFrame:
     """The payloads that land before the first rejected one (for the stop-at-first-reject option)."""
     if result.first_rejected is None:
         return payloads
-    lt, pid = result.first_rejected
-    return payloads.filter(_batch_order() < F.struct(F.lit(lt).alias("landed_at"), F.lit(pid).alias("payload_id")))
+    return payloads.filter(_batch_order() < _first_struct(result.first_rejected))

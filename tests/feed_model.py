@@ -212,3 +212,34 @@ def validated(payload_rows, airlines, airports, flights_max):
             state = trial
         out[p["payload_id"]] = (bad == 0, len(recs), bad)
     return out
+
+
+def validated_stop_at_first(payload_rows, airlines, airports, flights_max):
+    """Sequential all-or-nothing load that ends at the first rejected payload:
+    per payload (status, records, bad_records), and the flights appended."""
+    airlines, airports = seeded(airlines, airports)
+    state = State(airlines, airports, flights_max)
+    out, flights, stopped = {}, [], False
+    for p in sorted(payload_rows, key=lambda r: (r["landed_at"], r["payload_id"])):
+        pid, recs = p["payload_id"], parse_body(p["body"])
+        size = None if recs is None else len(recs)
+        if stopped:
+            out[pid] = ("not_attempted", size, None)
+            continue
+        if recs is None:
+            out[pid], stopped = ("rejected", None, None), True
+            continue
+        trial, bad, added = state.copy(), 0, []
+        for pos, rec in enumerate(recs):
+            n = normalize(rec)
+            if trial.judge(n):
+                bad += 1
+            else:
+                added.append(dict(payload_id=pid, pos=pos, **trial.accept(n)))
+        if bad == 0:
+            state = trial
+            flights += added
+            out[pid] = ("loaded", size, 0)
+        else:
+            out[pid], stopped = ("rejected", size, bad), True
+    return out, flights

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from flightlake.plans import jobs
+from flightlake.store import StoredTable
 from flightlake.tables import read_table
 from tests import feed_model as M
 
@@ -100,3 +101,18 @@ def test_validated_load_matches_sequential_batches(spark, folder, inputs):
     got = {r.payload_id: (r.accepted, r.records, r.bad_records)
            for r in jobs.load_payloads_whole(spark, folder).collect()}
     assert got == want
+
+
+def test_validated_load_stop_at_first_matches_sequential_batches(spark, folder, inputs, tmp_path):
+    want, flights = M.validated_stop_at_first(inputs["payloads"], inputs["airlines"], inputs["airports"],
+                                              inputs["flights_max"])
+    out = str(tmp_path / "load")
+    got = {r.payload_id: (r.status, r.records, r.bad_records)
+           for r in jobs.load_payloads_until_reject(spark, folder, out=out).collect()}
+    assert got == want
+    loaded = StoredTable(spark, "feed_flights", out).read()
+    got_flights = sorted((r.flight_id, r.payload_id, r.pos, r.airline_id, r.departure_airport_id,
+                          r.arrival_airport_id) for r in loaded.collect())
+    want_flights = sorted((f["flight_id"], f["payload_id"], f["pos"], f["airline_id"],
+                           f["departure_airport_id"], f["arrival_airport_id"]) for f in flights)
+    assert got_flights == want_flights
