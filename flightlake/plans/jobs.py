@@ -331,16 +331,24 @@ def _stored_tables(spark: SparkSession, folder: str, root: str) -> dict[str, Sto
     return tables
 
 
-def ingest_feed(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+def ingest_feed(spark: SparkSession, folder: str, now=None, out: str | None = None,
+                keys: str = "resolved") -> DataFrame:
     """Loads the whole feed onto the stored tables (as one appended batch) and returns
     the flights appended, read back from where they were written."""
     now = as_instant(now)
     root = out or new_run_dir(spark, label="feed-load")
     tables = _stored_tables(spark, folder, root)
-    write_feed_load(plan_feed_load(_payloads(spark, folder), _feed_tables(spark, folder), now), tables, 0)
+    write_feed_load(plan_feed_load(_payloads(spark, folder), _feed_tables(spark, folder), now, keys=keys),
+                    tables, 0)
     return tables["feed_flights"].read().select(*FLIGHT_OUTPUT)
 
 
+def ingest_feed_constant_keys(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """The whole feed load with the loader's constant flight keys (airline 1, aircraft 1,
+    route 1 to 2) instead of the keys looked up by code; airlines and airports still grow."""
+    return ingest_feed(spark, folder, now, out, keys="constant")
+
+
 def load_payloads_whole(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
     """Loads each payload all-or-nothing; writes the accepted ones and returns one outcome per payload."""
     now = as_instant(now)

@@ -86,6 +86,15 @@ def test_feed_ingest_matches_sequential_load(spark, folder, inputs):
     assert q == sorted(quarantine)
 
 
+def test_feed_ingest_with_constant_keys(spark, folder, inputs):
+    flights, _quarantine = M.ingest(inputs["records"], inputs["airlines"], inputs["airports"],
+                                    inputs["flights_max"])
+    got = sorted((r.flight_id, r.payload_id, r.pos, r.airline_id, r.aircraft_id, r.departure_airport_id,
+                  r.arrival_airport_id) for r in jobs.ingest_feed_constant_keys(spark, folder).collect())
+    want = sorted((f["flight_id"], f["payload_id"], f["pos"], 1, 1, 1, 2) for f in flights)
+    assert got == want
+
+
 def test_rejection_summary(spark, folder, inputs):
     flights, quarantine = M.ingest(inputs["records"], inputs["airlines"], inputs["airports"],
                                    inputs["flights_max"])
