@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightlake.llm import quality_rules
+from flightlake.llm import bpe, quality_rules, secret_scan
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +18,25 @@ def documents_judged_by_rules(spark: SparkSession, folder: str) -> DataFrame:
         table(spark, folder, "documents"), table(spark, folder, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "rejected_by")
+
+
+def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets lie in every document, their counts by kind and a digest of the basic kinds."""
+    def texts(kinds: tuple[str, ...]) -> Column:
+        chosen = F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+        return F.array_join(F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    basic = ("assign", "access", "hex")
+    return secret_scan.find_secrets(table(spark, folder, "documents")).select(
+        "doc_id", *map(number, basic), F.sha2(texts(basic), 256).alias("base_sha256"),
+        texts(secret_scan.KINDS).alias("spans"))
+
+
+def documents_as_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document with digests of its ids and of the text they decode to."""
+    return bpe.decode_ids(bpe.encode_texts(table(spark, folder, "documents"))).select(
+        "doc_id", F.floor(F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
