@@ -3,23 +3,25 @@
 A table's new ids must continue after its largest stored id and follow a
 given order with no gaps, whatever the partitioning.  A global
 ``row_number()`` would pull every row into one task; instead the rows are
-range-partitioned on the order, the partition sizes (one number per
-partition) give each range its offset, and a window inside each range
-numbers the rows.  The range assignment is checkpointed so that a retried
-task sees exactly the same ranges.
+range-partitioned and sorted on the order, each row takes its position in its
+range, and the range sizes (one number per partition) give the offsets.  The
+positions are checkpointed so that a retried task sees exactly the same ones.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from flightlake.session import cut_lineage, literal_rows
 
+_POSITION = "_range_position"
 _BUCKET = "_range_bucket"
 _BASE = "_range_base"
 
+#: ``monotonically_increasing_id`` holds the partition above this many bits and the position in it below.
+_POSITION_BITS = 33
+
 
 def max_id(df: DataFrame, column: str) -> int:
     """Largest value of ``column``, 0 for an empty table or all nulls."""
@@ -36,15 +38,17 @@ def ranked(df: DataFrame, order: list[str | Column], name: str, start: int = 0,
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = cut_lineage(df.repartitionByRange(n, *order).withColumn(_BUCKET, F.spark_partition_id()))
-    sizes = sorted((r[0], r[1]) for r in ranges.groupBy(_BUCKET).count().collect())
+    ranges = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                         .withColumn(_POSITION, F.monotonically_increasing_id()))
+    bucket = F.shiftright(_POSITION, _POSITION_BITS).cast("int")
+    sizes = sorted((r[0], r[1]) for r in ranges.groupBy(bucket).count().collect())
     offsets, running = [], 0
-    for bucket, size in sizes:
-        offsets.append((bucket, running))
+    for number, size in sizes:
+        offsets.append((number, running))
         running += size
     base = literal_rows(spark, offsets, f"{_BUCKET} int, {_BASE} long")
     # At most one row per range partition: a bounded broadcast.
-    within = Window.partitionBy(_BUCKET).orderBy(*order)
-    return (ranges.join(F.broadcast(base), _BUCKET)
-            .withColumn(name, F.lit(start) + F.col(_BASE) + F.row_number().over(within))
-            .drop(_BUCKET, _BASE))
+    position = F.col(_POSITION).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return (ranges.withColumn(_BUCKET, bucket).join(F.broadcast(base), _BUCKET)
+            .withColumn(name, F.lit(start + 1) + F.col(_BASE) + position)
+            .drop(_POSITION, _BUCKET, _BASE))
