@@ -15,10 +15,11 @@ import os
 import re
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import count
 from math import inf
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -92,11 +93,30 @@ class _Spines(dict):
         return found
 
 
-class Encoder(dict):
-    """Maps a normalized word to its token ids, packed as little-endian 32-bit integers."""
+class Kept(dict):
+    """Results of a function by its short arguments; those not used for long are forgotten."""
 
-    def __init__(self, path: str):
+    def __init__(self, function: Callable[[str], bytes], most: int = KEPT_WORDS):
         super().__init__()
+        self.function, self.half, self.earlier = function, most // 2, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.earlier.get(key)
+        if found is None:
+            found = self.function(key)
+        if len(key) <= KEPT_CHARS:
+            if len(self) >= self.half:
+                # What is still in use comes back from the earlier half; the rest goes with it.
+                self.earlier = dict(self)
+                self.clear()
+            self[key] = found
+        return found
+
+
+class Encoder:
+    """Maps texts to their token ids, packed as little-endian 32-bit integers."""
+
+    def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         ids = spec["model"]["vocab"]
@@ -110,12 +130,18 @@ class Encoder(dict):
         halves = {whole: pair for pair, whole in self.merged.items()}
         self.right_edge, self.left_edge = _Spines(halves, 1), _Spines(halves, 0)
         self.tokens = ahocorasick.Automaton()
-        for name, written in signs.items():
-            self.tokens.add_word(written, (ids[name], len(written)))
+        #: For each token, the longest token that it starts with, and its length.
+        self.shorter: dict[int, tuple[int, int] | None] = {}
+        known = {written: (ids[name], len(written)) for name, written in signs.items()}
+        for written, found in known.items():
+            self.tokens.add_word(written, found)
+            self.shorter[found[0]] = next(
+                (known[written[:n]] for n in range(len(written) - 1, 0, -1) if written[:n] in known), None)
         self.tokens.make_automaton()
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.words = Kept(self.word_ids)
 
     def side_by_side(self, left: int, right: int) -> bool:
         """Whether no merge joins the two tokens' edges before both are complete (ids rise with merge rank)."""
@@ -143,31 +169,34 @@ class Encoder(dict):
     def word_tokens(self, word: str) -> list[int]:
         data = word.encode("utf-8", "replace").decode("latin-1")
         written = data[:-1] + chr(256 + ord(data[-1]))
-        starting: list[list[tuple[int, int]]] = [[] for _ in written]
-        for end, (token, size) in self.tokens.iter(written):
-            starting[end + 1 - size].append((token, size))
+        matches, known, shorter = self.tokens.iter_long, self.pairs.get, self.shorter
         path: list[tuple[int, int]] = []
-        closed, at = bytearray(len(written) + 1), 0
-        while at < len(written):
-            untried = starting[at]  # shortest first
-            while untried:
-                token, size = untried.pop()
-                if not closed[at + size] and (not path or self.side_by_side(path[-1][0], token)):
-                    path.append((token, size))
-                    at += size
-                    break
+        closed: set[int] = set()  # positions from which no sequence reaches the end
+        at, end, before = 0, len(written), 0
+        tried = next(matches(written))[1]
+        while True:
+            while tried:  # longest first
+                token, size = tried
+                if at + size not in closed:
+                    fits = not path or known((before, token))
+                    if fits or fits is None and self.side_by_side(before, token):
+                        break
+                tried = shorter[token]
+            if tried:
+                path.append(tried)
+                at, before = at + size, token
+                if at == end:
+                    return [token for token, _ in path]
+                tried = next(matches(written, at))[1]
             else:
-                closed[at] = 1
-                at -= path.pop()[1]
-        return [token for token, _ in path]
-
-    def __missing__(self, word: str) -> bytes:
-        found = np.array(self.word_tokens(word), "<u4").tobytes()
-        if len(word) <= KEPT_CHARS:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
-            self[word] = found
-        return found
+                closed.add(at)
+                token, size = path.pop()
+                at, before = at - size, path[-1][0] if path else 0
+                tried = shorter[token]
+
+    def word_ids(self, word: str) -> bytes:
+        tokens = self.word_tokens(word)
+        return pack(f"<{len(tokens)}I", *tokens)
 
     def encode(self, text: str | None) -> bytes:
         """The packed ids of a whole text; special tokens written out in it get their own ids."""
@@ -175,8 +204,8 @@ class Encoder(dict):
             return b""
         parts = self.special_pattern.split(text) if "<|" in text else [text]
         return b"".join(
-            np.array([self.special[part]], "<u4").tobytes() if part in self.special
-            else b"".join(map(self.__getitem__, words_of(normalized(part)))) for part in parts)
+            pack("<I", self.special[part]) if part in self.special
+            else b"".join(map(self.words.__getitem__, words_of(normalized(part)))) for part in parts)
 
 
 @lru_cache(2)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import bpe, quality_rules, secret_scan
+from flightlake.llm import bpe, column_packing, quality_rules, secret_scan, token_output
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,13 @@ def documents_as_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.decode_ids(bpe.encode_texts(table(spark, folder, "documents"))).select(
         "doc_id", F.floor(F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def documents_in_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Which part of which document lies where in the packed training sequences."""
+    return column_packing.pack_pieces(token_output.cut_into_pieces(table(spark, folder, "documents")))
+
+
+def documents_as_id_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The packed id rows of all documents with their segment ends and positions."""
+    return token_output.packed_rows(table(spark, folder, "documents"))
