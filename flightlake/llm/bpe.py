@@ -32,7 +32,7 @@ from flightlake.llm import text as T
 
 WORD_END = "</w>"
 #: Words kept with their tokens in each Python worker, and the longest that is kept.
-KEPT_WORDS, KEPT_CHARS = 400_000, 40
+KEPT_WORDS, KEPT_CHARS = 1_000_000, 40
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
 
@@ -51,7 +51,8 @@ def word_pattern(last: int = sys.maxunicode) -> re.Pattern:
     every = "".join(map(chr, range(last + 1)))
     letters, digits = ("".join(f"\\U{ord(x[0]):08x}-\\U{ord(x[-1]):08x}" for x in regex.findall(kind, every))
                        for kind in (r"\p{L}+", r"\p{N}+"))
-    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^{_SPACE}{letters}{digits}]+")
+    # Letters come first because most words are letters and no other alternative starts with one.
+    return re.compile(f"[{letters}]+|'s|'t|'re|'ve|'m|'ll|'d|[{digits}]|[^{_SPACE}{letters}{digits}]+")
 
 
 _BEYOND_TABLE = re.compile("[\U00010000-\U0010ffff]")
@@ -161,7 +162,7 @@ class Encoder:
                     i += 1
                 else:
                     j += 1
-            if len(self.pairs) >= 2 * KEPT_WORDS:
+            if len(self.pairs) >= KEPT_WORDS:
                 self.pairs.clear()
             self.pairs[left, right] = known
         return known
