@@ -37,4 +37,4 @@ def components(edges: DataFrame) -> DataFrame:
             break
         state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        edges.select("b", "b").distinct())
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import bpe, column_packing, quality_rules, secret_scan, token_output
+from flightlake.llm import bpe, column_packing, jaccard_join, quality_rules, secret_scan, token_output
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,8 @@ def documents_in_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def documents_as_id_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The packed id rows of all documents with their segment ends and positions."""
     return token_output.packed_rows(table(spark, folder, "documents"))
+
+
+def documents_near_others(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document is in, and how many documents are near it."""
+    return jaccard_join.near_duplicates(table(spark, folder, "documents"))
