@@ -12,7 +12,7 @@ blocks.  Tasks give back link counts and one edge per class, never all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import comb
 
@@ -204,7 +204,7 @@ def candidate_edges(classes: DataFrame, threshold: float) -> DataFrame:
     keys = classes.select("node", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = keys.join(shared, "bucket").join(classes.select("node", "signature"), "node")
-    dealt = in_blocks(members, "bucket", "node", F.ceil(F.col("size") / (2 * BLOCK_CLASSES)))
+    dealt = in_blocks(members, "bucket", "node", F.ceil(F.col("size") / BLOCK_CLASSES))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in whole_comparisons(batches, "bucket"):
@@ -287,16 +287,8 @@ def exact_links(members: DataFrame, threshold: float) -> DataFrame:
         run, "node long, other long, links long")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """For every row of ``docs``: ``doc_id``, ``class_id`` and ``links``.
-
-    ``links`` is the number of other rows whose text has a shingle similarity
-    of at least ``threshold``.  ``class_id`` is the least ``doc_id`` among the
-    rows that links join, over any number of steps; a row without links is
-    its own class.  Null texts count as empty, and texts without words are
-    copies of each other.  Rows may repeat, ids may repeat or be null; other
-    columns are not read.
-    """
+def _linked(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The profile of every row, and for each shingle set its links, its component and a row that has it."""
     described = cut_lineage(profiles(docs))
     classes = cut_lineage(
         described.groupBy("set_a", "set_b").agg(
@@ -314,11 +306,40 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     found = cut_lineage(exact_links(cut_lineage(texts), threshold))
     joined = components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("near"))
-    named = (classes.select("node", "set_a", "set_b", "copies", "first_id")
+    named = (classes.select("node", "set_a", "set_b", "copies", "first_id", "sample")
              .join(links, "node", "left").join(joined, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
+             .withColumn("component", F.coalesce("component", "node"))
+             .withColumn("links", F.col("copies") - 1 + F.coalesce("near", F.lit(0))))
+    return described, named
+
+
+def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """For every row of ``docs``: ``doc_id``, ``class_id`` and ``links``.
+
+    ``links`` is the number of other rows whose text has a shingle similarity
+    of at least ``threshold``.  ``class_id`` is the least ``doc_id`` among the
+    rows that links join, over any number of steps; a row without links is
+    its own class.  Null texts count as empty, and texts without words are
+    copies of each other.  Rows may repeat, ids may repeat or be null; other
+    columns are not read.
+    """
+    described, named = _linked(docs, threshold)
     least = named.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    named = named.join(least, "component").select(
-        "set_a", "set_b", "class_id", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("links"))
+    named = named.join(least, "component").select("set_a", "set_b", "class_id", "links")
     return described.select("doc_id", "set_a", "set_b").join(named, ["set_a", "set_b"]).select(
         "doc_id", "class_id", "links")
+
+
+def one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """One row of each group of near copies, the one with the least id, with all columns of ``docs``.
+
+    A null id is less than others.  Of rows that have the same id and text one stays.
+    """
+    _, named = _linked(docs, threshold)
+    kept = named.groupBy("component").agg(F.min("sample").alias("kept")).select(
+        F.struct(F.coalesce("kept.doc_id", F.lit(-1)), F.col("kept.doc_id").isNull(), "kept.text_hash").alias("_kept"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    number = F.col("doc_id").cast("long")
+    rows = docs.select(F.struct("*").alias("_row"), F.struct(
+        F.coalesce(number, F.lit(-1)), number.isNull(), F.xxhash64(text)).alias("_kept"))
+    return rows.join(kept, "_kept").groupBy("_kept").agg(F.first("_row").alias("_row")).select("_row.*")

@@ -16,9 +16,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from flightlake.llm import text as T
-from flightlake.session import cut_lineage
+from flightlake.llm.labelled import labelled_documents
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals",
               "n_marks")
@@ -68,13 +69,25 @@ def _statistics(column: pa.Array) -> list[np.ndarray]:
             T.per_text(_CAPITALS[data], bounds), T.per_text(_MARKS[data], bounds)]
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts of STATISTICS for each whole text; a null text has no words.
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """``row``, all columns of ``docs`` in one, and the counts of STATISTICS for its whole text; null has no words.
 
     Words are runs without ASCII white space.  ``n_repeat_words`` counts the
     words that lie in a window of three words found twice or more in the text.
     ``n_dup_lines`` counts lines with a word that equal an earlier line.
     """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in T.text_slices(batches):
+            row = pa.StructArray.from_arrays(part.columns, fields=list(part.schema))
+            yield pa.RecordBatch.from_arrays(
+                [row] + [pa.array(x, pa.int64()) for x in _statistics(part.column("text"))], ["row", *STATISTICS])
+
+    schema = StructType([StructField("row", docs.schema)] + [StructField(name, LongType()) for name in STATISTICS])
+    return docs.mapInArrow(count, schema)
+
+
+def text_statistics(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the counts of STATISTICS for each row."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in T.text_slices(batches):
             yield pa.RecordBatch.from_arrays(
@@ -135,32 +148,38 @@ def _grow(rows: pd.DataFrame, bad: np.ndarray) -> tuple:
     return tuple(conditions)
 
 
+def _pruned(rows: pd.DataFrame, bad: np.ndarray, held_back: np.ndarray) -> Rule | None:
+    """The best beginning of a rule grown without the held-back rows, judged on them."""
+    if (bad & ~held_back).sum() < 2 or not (grown := _grow(rows[~held_back], bad[~held_back])):
+        return None
+    check, truth = rows[held_back], bad[held_back]
+
+    def judged(conditions: tuple) -> Rule:
+        found = Rule(conditions, 0.0).holds(check)
+        return Rule(conditions, (truth[found].sum() + 1) / (found.sum() + 1.1))
+
+    return max((judged(grown[:n]) for n in range(len(grown), 0, -1)), key=lambda r: r.precision)
+
+
 def learn_rules(rows: pd.DataFrame, bad: np.ndarray, least_precision: float = 0.9, most: int = 12) -> list[Rule]:
     """An ordered list of rules that pick out ``bad`` rows, by sequential covering.
 
     Two thirds of the rows grow each rule.  The other third prunes it: trailing
-    conditions go as long as precision there does not fall.  A rule below
-    ``least_precision`` on the held-back rows ends the search, so good rows stay.
+    conditions go as long as precision there does not fall.  Each third takes
+    its turn, and the most precise rule stays.  One below ``least_precision``
+    on its held-back rows ends the search, so good rows stay.
     """
     rules: list[Rule] = []
     rows, bad = rows.reset_index(drop=True), np.asarray(bad, bool)
-    held_back = np.arange(len(rows)) % 3 == 2
-    while len(rules) < most and (bad & ~held_back).sum() >= 2:
-        grown = _grow(rows[~held_back], bad[~held_back])
-        if not grown:
-            break
-        check, truth = rows[held_back], bad[held_back]
-
-        def judged(conditions: tuple) -> Rule:
-            found = Rule(conditions, 0.0).holds(check)
-            return Rule(conditions, (truth[found].sum() + 1) / (found.sum() + 1.1))
-
-        rule = max((judged(grown[:n]) for n in range(len(grown), 0, -1)), key=lambda r: r.precision)
-        if rule.precision < least_precision:
+    third = np.arange(len(rows)) % 3
+    while len(rules) < most:
+        found = [_pruned(rows, bad, third == turn) for turn in range(3)]
+        rule = max(filter(None, found), key=lambda r: r.precision, default=None)
+        if rule is None or rule.precision < least_precision:
             break
         rules.append(rule)
         left = ~rule.holds(rows)
-        rows, bad, held_back = rows[left].reset_index(drop=True), bad[left], held_back[left]
+        rows, bad, third = rows[left].reset_index(drop=True), bad[left], third[left]
     return rules
 
 
@@ -172,23 +191,32 @@ def rejected_by(rules: list[Rule]) -> Column:
     return F.lit(None).cast("int") if chain is None else chain
 
 
-def apply_quality_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
-                        min_words: int = 50, max_repeated_percent: int = 50) -> DataFrame:
+def base_failed(min_words: int = 50, max_repeated_percent: int = 50) -> Column:
+    """Whether a text has too few words, or too many of them in repeated windows."""
+    return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
+
+
+def rules_from_labels(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> list[Rule]:
+    """Rules learned from at most ``max_labelled`` documents with a label in ``quality`` (1 good, 0 bad)."""
+    chosen = labelled_documents(docs, labels, "quality", max_labelled)
+    rows = with_statistics(chosen).select(
+        F.col("row.doc_id").alias("doc_id"), F.col("row.label").alias("label"),
+        *[F.expr(e).alias(name) for name, e in FEATURES.items()]).toPandas()
+    rows = rows.sort_values(["doc_id", *FEATURES], ignore_index=True).sample(frac=1, random_state=1)
+    return learn_rules(rows[list(FEATURES)], rows["label"].to_numpy() == 0) if len(rows) else []
+
+
+def apply_quality_rules(docs: DataFrame, rules: list[Rule], failed: Column | None = None) -> DataFrame:
     """Statistics of every document, ``base_failed``, the learned rule that rejects it, and ``kept``.
 
-    ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad).  At most
-    ``max_labelled`` labelled documents are used, the first by a hash of their
-    id.  Rows without a label or an id are never used to learn.  Without any
-    labelled documents only the base limits decide.  Other columns of
-    ``docs`` are not read.
+    Without rules only the base limits decide.  Other columns are not read.
     """
-    counted = cut_lineage(text_statistics(docs))
-    known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where(
-        "doc_id is not null and quality is not null").dropDuplicates(["doc_id"])
-    fitted = (counted.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-              .select("quality", *[F.expr(e).alias(name) for name, e in FEATURES.items()]).toPandas())
-    rules = learn_rules(fitted[list(FEATURES)], fitted["quality"].to_numpy() == 0) if len(fitted) else []
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-    return (counted.withColumn("base_failed", failed)
+    return (text_statistics(docs).withColumn("base_failed", base_failed() if failed is None else failed)
             .withColumn("rejected_by", rejected_by(rules))
             .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull()))
+
+
+def keep_by_rules(docs: DataFrame, rules: list[Rule], failed: Column | None = None) -> DataFrame:
+    """The rows of ``docs`` that neither the base limits nor a rule rejects, with all their columns."""
+    failed = base_failed() if failed is None else failed
+    return with_statistics(docs).where(~failed & rejected_by(rules).isNull()).select("row.*")

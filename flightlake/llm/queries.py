@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import bpe, column_packing, jaccard_join, quality_rules, secret_scan, token_output
+from flightlake.llm import bpe, column_packing, jaccard_join, neighbour_quality, quality_rules, secret_scan, token_output
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,8 +14,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def documents_judged_by_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether the base limits and the learned rules keep it."""
-    return quality_rules.apply_quality_rules(
-        table(spark, folder, "documents"), table(spark, folder, "labels")).select(
+    docs = table(spark, folder, "documents")
+    rules = quality_rules.rules_from_labels(docs, table(spark, folder, "labels"))
+    return quality_rules.apply_quality_rules(docs, rules).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "rejected_by")
 
@@ -55,3 +56,13 @@ def documents_as_id_rows(spark: SparkSession, folder: str) -> DataFrame:
 def documents_near_others(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document is in, and how many documents are near it."""
     return jaccard_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def documents_scored_by_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document; a third of the ids, by a checksum, is held out and never learned from."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    voters = neighbour_quality.learn_voters(docs, table(spark, folder, "labels"), usable=~held_out)
+    return neighbour_quality.score_documents(docs, voters).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
