@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import bpe, column_packing, jaccard_join, neighbour_quality, quality_rules, secret_scan, token_output
+from flightlake.llm import (bpe, column_packing, jaccard_join, neighbour_quality, quality_rules, secret_scan,
+                            token_output, tree_sharding)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +67,10 @@ def documents_scored_by_neighbours(spark: SparkSession, folder: str) -> DataFram
     return neighbour_quality.score_documents(docs, voters).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_in_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The one of 40 shards of nearly equal bytes that each document belongs in, and its place there."""
+    return tree_sharding.shard_documents(table(spark, folder, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"),
+        F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
