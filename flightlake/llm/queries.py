@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import (bpe, column_packing, jaccard_join, neighbour_quality, quality_rules, secret_scan,
-                            token_output, tree_sharding)
+from flightlake.llm import (bpe, column_packing, jaccard_join, neighbour_quality, page_text, quality_rules, secret_scan,
+                            token_output, tree_sharding, weighted_samples)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +74,13 @@ def documents_in_shards(spark: SparkSession, folder: str) -> DataFrame:
     return tree_sharding.shard_documents(table(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"),
         F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_with_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it, and how alike they and the next one's are."""
+    return weighted_samples.compare_with_edits(table(spark, folder, "documents"))
+
+
+def pages_as_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
