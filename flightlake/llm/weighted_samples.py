@@ -10,8 +10,9 @@ similarity: the sum of the lesser counts over the sum of the greater ones.
 from __future__ import annotations
 
 from collections.abc import Callable
-from math import exp, log
+from math import exp
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,8 +75,10 @@ def word_counts(text: Column) -> Column:
 def _sampler() -> Callable[[Column, Column, int], Column]:
     """A function that gives the value of one word for one sample, from its hash and the logarithm of its count."""
     last, width = GAMMA_STEPS - 1, 1 / GAMMA_STEPS
-    rates, highest = F.lit(gamma_quantiles()), F.lit(gamma_quantiles(1 - width, 1))
-    heights, lowest = (F.lit([log(x) for x in found]) for found in (gamma_quantiles(), gamma_quantiles(0, width)))
+    middle = np.array(gamma_quantiles())
+    # An array of numpy goes into the plan as one literal, a list as one for each number.
+    rates, highest = F.lit(middle), F.lit(np.array(gamma_quantiles(1 - width, 1)))
+    heights, lowest = F.lit(np.log(middle)), F.lit(np.log(gamma_quantiles(0, width)))
 
     def value(word: Column, log_count: Column, number: int) -> Column:
         bits = F.xxhash64(word, F.lit(number))
