@@ -21,8 +21,8 @@ from flightlake.session import cut_lineage
 
 SAMPLES = 48
 
-#: Steps into which the gamma distribution is divided, and its outermost step again; a power of two.
-GAMMA_STEPS = 1024
+#: Steps into which the gamma distribution is divided, and its outermost step again: a step is 8 bits of a hash.
+GAMMA_STEPS, _STEP_BITS = 256, 8
 
 #: Hexadecimal digits of one sample in a fingerprint; unequal samples look equal once in 65,536 cases.
 _DIGITS = 4
@@ -42,13 +42,16 @@ def gamma_quantiles(least: float = 0.0, most: float = 1.0, steps: int = GAMMA_ST
     return found
 
 
-def _drawn(bits: Column, first_bit: int, values: Column, end: int, end_values: Column) -> Column:
-    """A value chosen by 10 bits of a hash; if that is step ``end``, whose values differ most, by 10 more bits."""
+def _drawn(bits: Column, first_bit: int, end: int, values: Column) -> Column:
+    """A value chosen by 8 bits of a hash; if that is step ``end``, where values differ most, by 8 more bits.
+
+    ``values`` has those of all steps first and then those within step ``end``.
+    """
     def step(at: int) -> Column:
         return F.shiftright(bits, at).bitwiseAND(F.lit(GAMMA_STEPS - 1)).cast("int")
 
-    return F.when(step(first_bit) == end, F.get(end_values, step(first_bit + 10))).otherwise(
-        F.get(values, step(first_bit)))
+    return F.get(values, F.when(step(first_bit) == end, step(first_bit + _STEP_BITS) + GAMMA_STEPS).otherwise(
+        step(first_bit)))
 
 
 def word_counts(text: Column) -> Column:
@@ -75,17 +78,17 @@ def word_counts(text: Column) -> Column:
 def _sampler() -> Callable[[Column, Column, int], Column]:
     """A function that gives the value of one word for one sample, from its hash and the logarithm of its count."""
     last, width = GAMMA_STEPS - 1, 1 / GAMMA_STEPS
-    middle = np.array(gamma_quantiles())
-    # An array of numpy goes into the plan as one literal, a list as one for each number.
-    rates, highest = F.lit(middle), F.lit(np.array(gamma_quantiles(1 - width, 1)))
-    heights, lowest = F.lit(np.log(middle)), F.lit(np.log(gamma_quantiles(0, width)))
+    middle = gamma_quantiles()
+    # An array of numpy goes into the plan as one literal.  It is there once for each sample, so it is kept short.
+    rates = F.lit(np.array(middle + gamma_quantiles(1 - width, 1)).round(5))
+    heights = F.lit(np.log(middle + gamma_quantiles(0, width)).round(5))
 
     def value(word: Column, log_count: Column, number: int) -> Column:
         bits = F.xxhash64(word, F.lit(number))
-        rate = _drawn(bits, 0, rates, last, highest)
-        shift = F.shiftrightunsigned(bits, 40) * F.lit(2.0 ** -24)
+        rate = _drawn(bits, 0, last, rates)
+        shift = F.shiftrightunsigned(bits, 32) * F.lit(2.0 ** -32)
         # The count matters only through the step of the rate that it reaches.
-        return _drawn(bits, 20, heights, 0, lowest) - rate * (F.floor(log_count / rate + shift) - shift + 1)
+        return _drawn(bits, 16, 0, heights) - rate * (F.floor(log_count / rate + shift) - shift + 1)
 
     return value
 
