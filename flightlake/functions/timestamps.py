@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 # end of the text (a trailing line break does not match).
 ISO_INSTANT = (
     r"^(?:(\d{4})-(\d{2})-(\d{2})|(\d{4})(\d{2})(\d{2}))"
-    r"(?:.(\d{2})(?::(\d{2})(?::(\d{2}))?|(\d{2})(\d{2})?)?"
+    r"(?:[\s\S](\d{2})(?::(\d{2})(?::(\d{2}))?|(\d{2})(\d{2})?)?"
     r"(?:[.,](\d+))?"
     r"(Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
@@ -54,17 +54,16 @@ def instant_from_fields(fields: Column) -> Column:
 
     hour, minute, second = field(3, "00"), field(4, "00"), field(5, "00")
     fraction = F.rpad(F.substring(field(6), 1, 6), 6, "0")
-    off = field(7)
-    offset = (
-        F.when((off == "") | (off == "Z"), F.lit("+00:00"))
-        .when(F.length(off) == 3, F.concat(off, F.lit(":00")))
-        .when(F.length(off) == 5, F.concat(F.substring(off, 1, 3), F.lit(":"), F.substring(off, 4, 2)))
-        .otherwise(off)
-    )
+    # The offset is taken off by hand, because Spark reads none beyond 18 hours.
+    off = F.rpad(F.when((field(7) == "") | (field(7) == "Z"), "+").otherwise(F.replace(field(7), F.lit(":"))), 5, "0")
+    off_hours, off_minutes = F.substring(off, 2, 2).cast("int"), F.substring(off, 4, 2).cast("int")
+    ahead = F.when(off.startswith("-"), -1).otherwise(1) * (off_hours * 60 + off_minutes)
     text = F.concat(field(0), F.lit("-"), field(1), F.lit("-"), field(2), F.lit(" "), hour, F.lit(":"),
-                    minute, F.lit(":"), second, F.lit("."), fraction, offset)
-    in_range = (hour.cast("int") <= 23) & (minute.cast("int") <= 59) & (second.cast("int") <= 59)
-    return F.when(fields.isNotNull() & in_range, F.try_to_timestamp(text, F.lit(_CANONICAL)))
+                    minute, F.lit(":"), second, F.lit("."), fraction, F.lit("+00:00"))
+    in_range = ((field(0) != "0000") & (hour.cast("int") <= 23) & (minute.cast("int") <= 59)
+                & (second.cast("int") <= 59) & (off_hours <= 23) & (off_minutes <= 59))
+    return F.when(fields.isNotNull() & in_range, F.try_to_timestamp(text, F.lit(_CANONICAL))
+                  - F.make_dt_interval(mins=ahead))
 
 
 def parse_iso_instant(c: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flightlake.functions.codes import fixed_width_key, pad_fixed
 from flightlake.operators.sequence import max_id, ranked
 from flightlake.session import literal_rows
-from flightlake.spec import AIRCRAFT_TYPES, AIRCRAFTS, AIRLINES, AIRPORTS
+from flightlake.spec import AIRCRAFT_TYPES, AIRCRAFTS
 
 KEY = "_key"
 
@@ -197,6 +197,3 @@ def seed_airports(airports: DataFrame, now: dt.datetime) -> DataFrame:
                  icao_code=s["code"].ljust(4), city=s["city"], country=s["country"])
             for s in SEED_AIRPORTS]
     return _add_absent(airports, _seed_frame(airports, rows, now), "airport_id")
-
-
-SEEDED_TABLES = (AIRLINES.name, AIRCRAFT_TYPES.name, AIRCRAFTS.name, AIRPORTS.name)

@@ -29,15 +29,20 @@ from flightlake.plans.validated_load import plan_validated_load
 from flightlake.operators.changes import history_columns, update_with_timestamp
 from flightlake.session import as_instant, new_run_dir
 from flightlake.sources.zone import clustered_write, read_parquet
-from flightlake.spec import FLIGHTS, OPERATIONAL
+from flightlake.spec import AIRCRAFT_TYPES, AIRCRAFTS, AIRLINES, AIRPORTS, FLIGHTS, OPERATIONAL
 from flightlake.store import StoredTable
 from flightlake.tables import table_path
 from flightlake.sources.feed import FEED_ORDER, scan_records
-from flightlake.spec import AIRPORTS
 from flightlake.tables import read_table
 
 FEED_TABLES = ("airlines", "airports", "aircraft_types", "aircrafts", "flights")
 
+#: What the four dimension tables have besides their keys, in the order of the merged report.
+DIMENSION_COLUMNS = ("airline_name", "airport_name", "iata_code", "icao_code", "city", "country", "headquarters",
+                     "founded_year", "model_name", "manufacturer", "capacity", "max_range_km", "cruise_speed_kmh",
+                     "length_m", "wingspan_m", "height_m", "mtow_kg", "engine_count", "engine_type",
+                     "registration_number", "aircraft_type_id", "airline_id", "status", "created_at", "updated_at")
+
 
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_payloads")
@@ -99,17 +104,24 @@ def airline_code_exists(spark: SparkSession, folder: str, now=None) -> DataFrame
                         read_table(spark, folder, "airlines"), "iata_code")
 
 
-def new_arrival_airports(spark: SparkSession, folder: str, now=None) -> DataFrame:
-    """Airports the feed's arrival codes would add to the stored airports, first record winning."""
+def _appended(spark: SparkSession, folder: str, name: str, rows: DataFrame, root: str) -> DataFrame:
+    """Appends ``rows`` to the stored table ``name`` as a batch under ``root`` and reads them back."""
+    StoredTable(spark, name, root, table_path(folder, name)).append(rows, 0)
+    return StoredTable(spark, name, root).read()
+
+
+def new_arrival_airports(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """Appends the airports that the feed's arrival codes add to the stored ones, first record winning."""
     now = as_instant(now)
     slots = airport_candidates(_normalized(spark, folder, now), now).filter(F.col("slot") == 1)
     target = read_table(spark, folder, "airports")
-    return K.insert_if_absent(target, slots, "iata_code", "airport_id", list(FEED_ORDER),
-                              columns=AIRPORTS.columns, pads={"icao_code": 4})
+    added = K.insert_if_absent(target, slots, "iata_code", "airport_id", list(FEED_ORDER),
+                               columns=AIRPORTS.columns, pads={"icao_code": 4})
+    return _appended(spark, folder, "airports", added, out or new_run_dir(spark, label="arrival-airports"))
 
 
-def grow_airlines_airports(spark: SparkSession, folder: str, now=None) -> DataFrame:
-    """Airlines and airports every feed record would add, keyed on IATA code."""
+def grow_airlines_airports(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """Appends the airlines and airports that the feed records add, keyed on IATA code."""
     now = as_instant(now)
     normalized = _normalized(spark, folder, now)
     airlines = read_table(spark, folder, "airlines")
@@ -118,6 +130,9 @@ def grow_airlines_airports(spark: SparkSession, folder: str, now=None) -> DataFr
                                       "airline_id", list(FEED_ORDER), pads={"icao_code": 3})
     new_airports = K.insert_if_absent(airports, airport_candidates(normalized, now), "iata_code",
                                       "airport_id", list(FEED_ORDER) + ["slot"], pads={"icao_code": 4})
+    root = out or new_run_dir(spark, label="airlines-airports")
+    new_airlines = _appended(spark, folder, "airlines", new_airlines, root)
+    new_airports = _appended(spark, folder, "airports", new_airports, root)
     return (new_airlines.select(F.lit("airline").alias("entity"), F.col("airline_id").alias("new_id"),
                                 "iata_code", "icao_code", F.col("airline_name").alias("name"))
             .unionByName(new_airports.select(F.lit("airport").alias("entity"),
@@ -133,8 +148,11 @@ def seeded_aircraft_types(spark: SparkSession, folder: str, now=None) -> DataFra
     return K.seed_aircraft_types(read_table(spark, folder, "aircraft_types"), as_instant(now))
 
 
-def seeded_aircrafts(spark: SparkSession, folder: str, now=None) -> DataFrame:
-    return K.seed_aircrafts(read_table(spark, folder, "aircrafts"), as_instant(now))[0]
+def seeded_aircrafts(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """The aircrafts after seeding; a seed whose id is taken is reported in the table ``seed_clashes``."""
+    seeded, clashes = K.seed_aircrafts(read_table(spark, folder, "aircrafts"), as_instant(now))
+    StoredTable(spark, "seed_clashes", out or new_run_dir(spark, label="seed-aircrafts")).append(clashes, 0)
+    return seeded
 
 
 def seeded_airports(spark: SparkSession, folder: str, now=None) -> DataFrame:
@@ -178,9 +196,11 @@ def loaded_flights(spark: SparkSession, folder: str, now=None) -> DataFrame:
     return feed_load(spark, folder, now).flights.select(*FLIGHT_OUTPUT)
 
 
-def feed_rejections(spark: SparkSession, folder: str, now=None) -> DataFrame:
-    """Every record and payload the feed load rejects, with each rule it breaks."""
-    return feed_load(spark, folder, now).quarantine
+def feed_rejections(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """Writes the quarantine table, every record and payload that the feed load rejects with each rule it breaks."""
+    table = StoredTable(spark, "feed_quarantine", out or new_run_dir(spark, label="feed-quarantine"))
+    table.append(feed_load(spark, folder, now).quarantine, 0)
+    return table.read()
 
 
 def feed_outcomes(spark: SparkSession, folder: str, now=None) -> DataFrame:
@@ -312,6 +332,29 @@ def flights_after_updates(spark: SparkSession, folder: str, now=None, out: str |
     return spark.read.parquet(out)
 
 
+def dimensions_after_updates(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """Airlines, airports, aircraft types and aircrafts after their corrections, each written to a new location.
+
+    Returns the rows of all four tables; a column that a table lacks is null there.
+    """
+    now = as_instant(now)
+    root = out or new_run_dir(spark, label="dimensions-updated")
+    parts = []
+    for spec, updates in ((AIRLINES, "airline_updates"), (AIRPORTS, "airport_updates"),
+                          (AIRCRAFT_TYPES, "aircraft_type_updates"), (AIRCRAFTS, "aircraft_updates")):
+        stored = read_table(spark, folder, spec.name)
+        changed = [c for c in stored.columns if c not in (spec.primary_key, "created_at", "updated_at")]
+        update_with_timestamp(stored, spec, read_table(spark, folder, updates), changed, now).write.parquet(
+            f"{root}/{spec.name}")
+        parts.append(spark.read.parquet(f"{root}/{spec.name}").select(
+            F.lit(spec.name).alias("table_name"), F.col(spec.primary_key).alias("row_id"), *changed,
+            "created_at", "updated_at"))
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part, allowMissingColumns=True)
+    return merged.select("table_name", "row_id", *DIMENSION_COLUMNS)
+
+
 def status_changes(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
     """The history rows the status updates log, appended to the history table."""
     now = as_instant(now)
@@ -327,7 +370,7 @@ def status_changes(spark: SparkSession, folder: str, now=None, out: str | None =
 
 def _stored_tables(spark: SparkSession, folder: str, root: str) -> dict[str, StoredTable]:
     tables = {n: StoredTable(spark, n, root, table_path(folder, n)) for n in FEED_TABLES}
-    tables.update({n: StoredTable(spark, n, root) for n in ("feed_flights", "feed_quarantine")})
+    tables.update({n: StoredTable(spark, n, root) for n in ("feed_flights", "feed_quarantine", "seed_clashes")})
     return tables
 
 

@@ -26,8 +26,6 @@ from flightlake.plans.feed_load import FeedLoad, plan_feed_load, record_rules
 from flightlake.session import cut_lineage
 from flightlake.sources.feed import scan_payloads
 
-MAX_ROUNDS = 1000
-
 
 @dataclass
 class ValidatedLoad:
@@ -77,15 +75,17 @@ def plan_validated_load(payloads: DataFrame, tables: dict[str, DataFrame], now:
             .select("payload_id", "landed_at"))
     base = cut_lineage(base)
     pairs = cut_lineage(recs.filter("needs_code").select("payload_id", "landed_at", "_k").distinct())
-    # An accepted batch holding a code has it stored afterwards (its first record of a new code is named).
-    holders = cut_lineage(recs.select("payload_id", "landed_at", "_k").distinct())
+    # A batch that needs a code stored before it is never the first to add it; any other batch that names the
+    # code has it stored afterwards.  So each round settles one step of a chain of batches, not one batch per code.
+    holders = cut_lineage(recs.groupBy("payload_id", "landed_at", "_k").agg(F.max("needs_code").alias("_needs"))
+                          .filter(~F.col("_needs")).drop("_needs"))
 
     def first_adds(accepted: DataFrame) -> DataFrame:
         return (holders.join(accepted.select("payload_id"), "payload_id", "left_semi")
                 .groupBy("_k").agg(F.min(_batch_order()).alias("_added")))
 
     accepted, size = base, base.count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         adds = first_adds(accepted)
         blocked = (pairs.join(adds, "_k", "left")
                    .filter(F.col("_added").isNull() | (F.col("_added") >= _batch_order()))
@@ -138,10 +138,3 @@ def _stopped_outcome(outcome: DataFrame, first) -> DataFrame:
             .select("payload_id", "landed_at", "status", "records",
                     F.when(F.col("status") != "not_attempted", F.col("bad_records"))
                     .cast("int").alias("bad_records")))
-
-
-def before_first_rejected(payloads: DataFrame, result: ValidatedLoad) -> DataFrame:
-    """The payloads that land before the first rejected one (for the stop-at-first-reject option)."""
-    if result.first_rejected is None:
-        return payloads
-    return payloads.filter(_batch_order() < _first_struct(result.first_rejected))

@@ -20,15 +20,26 @@ FEED_ORDER = ("landed_at", "payload_id", "pos")
 
 
 def parsed_body(body: Column) -> Column:
-    return F.from_json(body, RECORDS_TYPE)
+    """The records of a body that is one JSON array, else null.
+
+    The parser ignores text after the first complete value.  So the body is
+    parsed as the first of two elements, and it counts only if the second, a
+    hash of the body, is found right after it.
+    """
+    mark = F.xxhash64(body).cast("string")
+    both = F.concat(F.lit("["), body, F.lit(',[{"body":"'), mark, F.lit('"}]]'))
+    parsed = F.from_json(both, f"array<{RECORDS_TYPE}>", {"allowSingleQuotes": "false"})
+    # An array of one element gives the parsed value a name, so that the body is parsed once.
+    return F.get(F.transform(F.array(parsed), lambda p: F.when(
+        (F.size(p) == 2) & (F.get(F.get(p, F.lit(1)), F.lit(0))["body"] == mark), F.get(p, F.lit(0)))), F.lit(0))
 
 
 def good_body(body: Column, parsed: Column) -> Column:
     """True for a JSON array of objects.
 
-    ``from_json`` gives null for truncated text, objects, strings and arrays of
-    non-objects, but keeps null elements and ignores text after the array, so
-    those two cases are tested here.
+    Parsing gives null for truncated text, strings and arrays of non-objects,
+    but keeps null elements and takes an object for an array of one, so those
+    two cases are tested here.
     """
     trimmed = F.btrim(body, F.lit(JSON_BLANKS))
     return (
@@ -71,11 +82,6 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def bad_payloads(payloads: DataFrame) -> DataFrame:
-    """``payload_id`` and ``landed_at`` of every payload whose body is not an array of objects."""
-    return classify_payloads(payloads).filter(~F.col("good")).select("payload_id", "landed_at")
-
-
 def scan_payloads(payloads: DataFrame, on_bad: str = "skip") -> DataFrame:
     """One row per element of every good payload, plus one row for each payload with none.
 
@@ -101,15 +107,7 @@ def scan_payloads(payloads: DataFrame, on_bad: str = "skip") -> DataFrame:
 def scan_records(payloads: DataFrame, on_bad: str = "skip") -> DataFrame:
     """One row per element of every good payload: landed_at, payload_id, pos, record.
 
-    ``'skip'`` leaves bad payloads out (list them with :func:`bad_payloads`);
-    ``'fail'`` raises on the first bad body.
+    ``'skip'`` leaves bad payloads out; ``'fail'`` raises on the first bad body.
     """
     return (scan_payloads(payloads, on_bad).filter(F.col("pos").isNotNull())
             .select("landed_at", "payload_id", "pos", "record"))
-
-
-def payload_sizes(payloads: DataFrame) -> DataFrame:
-    """payload_id, landed_at, good and records (element count, null for a bad body)."""
-    classified = classify_payloads(payloads)
-    return classified.select("payload_id", "landed_at", "good",
-                             F.when(F.col("good"), F.size("records")).alias("records"))

@@ -21,7 +21,7 @@ from flightlake.spec import FEED_PAYLOADS_SCHEMA
 from flightlake.store import StoredTable
 
 DIMENSIONS = ("airlines", "airports", "aircraft_types", "aircrafts", "flights")
-OUTPUTS = ("feed_flights", "feed_quarantine")
+OUTPUTS = ("feed_flights", "feed_quarantine", "seed_clashes")
 
 
 def feed_tables(spark: SparkSession, root: str, bases: dict[str, str]) -> dict[str, StoredTable]:
