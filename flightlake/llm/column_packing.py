@@ -70,6 +70,20 @@ def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[
     return pattern, float(prices @ pattern)
 
 
+def inverted(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by elimination, without the threads of a linear algebra library, which can block beside a JVM."""
+    size = len(matrix)
+    work = np.hstack([matrix, np.eye(size)])
+    for i in range(size):
+        pivot = i + int(np.abs(work[i:, i]).argmax())
+        work[[i, pivot]] = work[[pivot, i]]
+        work[i] /= work[i, i]
+        others = work[:, i].copy()
+        others[i] = 0
+        work -= np.outer(others, work[i])
+    return work[:, size:]
+
+
 def generate_columns(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = GAP
                      ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (one per row) and how often the linear program uses each, by the revised simplex method.
@@ -81,8 +95,14 @@ def generate_columns(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
     patterns = np.diag(fits).astype(float)
     inverse, used = np.diag(1.0 / fits), demand / fits
     bound = demand @ sizes / capacity
+    least, gained = used.sum(), 0
     for step in range(40 * len(sizes)):
-        if used.sum() <= max(bound * (1 + gap), np.ceil(bound)):
+        if used.sum() < least * (1 - 1e-4):
+            least, gained = used.sum(), step
+        elif step - gained > len(sizes):  # swaps that change next to nothing could go on for long
+            break
+        # Rounding costs more than one sequence, so a small table needs no closer answer.
+        if used.sum() <= max(bound * (1 + gap), bound + 1):
             break
         prices = inverse.sum(axis=0)
         pattern, value = best_pattern(sizes, prices, capacity)
@@ -96,7 +116,7 @@ def generate_columns(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
         used[out] = ratio[out]
         patterns[out] = pattern
         if step % 200 == 199:  # keeps rounding errors small
-            inverse = np.linalg.inv(patterns.T)
+            inverse = inverted(patterns.T)
             used = np.maximum(inverse @ demand, 0)
         else:
             row = inverse[out] / change[out]

@@ -27,9 +27,34 @@ END_ID, PAD_ID = 2, 0
 #: Ids that are packed together, 16 MB; a longer document is a window of its own.
 WINDOW_TOKENS = 4 << 20
 
+#: Packed sequences that a task hands on at once.
+SEQUENCES_OUT = 128
+
 _ID_BYTES = 4
 
 
+_PIECE = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
+
+
+def _pieces(batches: Iterable[pa.RecordBatch], path: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of the documents in ``batches``, as :func:`cut_into_pieces` describes them."""
+    encode, end, step = bpe.encoder(path).encode, np.array([end_id], "<u4").tobytes(), capacity * _ID_BYTES
+    for part in T.text_slices(batches):
+        rows = []
+        for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+            ids = encode(text) + end
+            for at in range(0, len(ids), step):
+                piece = ids[at:at + step]
+                rows.append((doc_id, at // _ID_BYTES, len(piece) // _ID_BYTES, zlib.crc32(piece),
+                             len(ids) // _ID_BYTES, piece))
+        *numbers, ids = zip(*rows)
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in numbers] + [pa.array(ids, pa.binary())], _PIECE)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def cut_into_pieces(docs: DataFrame, path: str | None = None, capacity: int = CAPACITY,
                     end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
     """One row per piece of at most ``capacity`` ids; the pieces of a document hold each of its ids once.
@@ -40,26 +65,13 @@ def cut_into_pieces(docs: DataFrame, path: str | None = None, capacity: int = CA
     integers.  Repeated rows are cut each.
     """
     path = path or bpe.default_vocabulary()
-    end = np.array([end_id], "<u4").tobytes()
-    step = capacity * _ID_BYTES
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
+    names = _PIECE if with_ids else _PIECE[:-1]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = bpe.encoder(path).encode
-        for part in T.text_slices(batches):
-            rows = []
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                ids = encode(text) + end
-                for at in range(0, len(ids), step):
-                    piece = ids[at:at + step]
-                    rows.append((doc_id, at // _ID_BYTES, len(piece) // _ID_BYTES, zlib.crc32(piece),
-                                 len(ids) // _ID_BYTES, piece))
-            columns = [pa.array(x, pa.int64()) for x in list(zip(*rows))[:5]]
-            if with_ids:
-                columns.append(pa.array([r[5] for r in rows], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        for pieces in _pieces(batches, path, capacity, end_id):
+            yield pieces.select(names)
+
+    return _texts(docs).mapInArrow(
         run, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids)
 
 
@@ -129,10 +141,16 @@ def packed_rows(docs: DataFrame, path: str | None = None, capacity: int = CAPACI
     """
     if capacity > 1 << 16:
         raise ValueError("positions have 16 bits")
+    path = path or bpe.default_vocabulary()
+
+    def pack(rows: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
+        sequences = best_fit_decreasing([len(r[2]) // _ID_BYTES for r in rows], capacity)
+        for at in range(0, len(sequences), SEQUENCES_OUT):
+            yield filled(rows, sequences[at:at + SEQUENCES_OUT])
 
-    def pack(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    def filled(rows: list[tuple[int, int, bytes]], sequences: list[list[int]]) -> pa.RecordBatch:
         out = []
-        for pieces in best_fit_decreasing([len(r[2]) // _ID_BYTES for r in rows], capacity):
+        for pieces in sequences:
             lengths = np.array([len(rows[i][2]) // _ID_BYTES for i in pieces])
             ends = np.concatenate([[0], np.cumsum(lengths)])
             ids = np.full(capacity, pad_id, "<u4")
@@ -147,17 +165,17 @@ def packed_rows(docs: DataFrame, path: str | None = None, capacity: int = CAPACI
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple[int, int, bytes]] = []
         size = 0
-        for batch in batches:
+        # Encoding and packing share a Python worker, so a task holds one vocabulary and the ids stay where they are.
+        for batch in _pieces(batches, path, capacity, end_id):
             for row in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "start", "ids"))):
                 rows.append(row)
                 size += len(row[2])
                 if size >= window * _ID_BYTES:
-                    yield pack(rows)
+                    yield from pack(rows)
                     rows, size = [], 0
         if rows:
-            yield pack(rows)
+            yield from pack(rows)
 
-    return (cut_into_pieces(docs, path, capacity, end_id, with_ids=True)
-            .mapInArrow(run, "doc_ids array<long>, starts array<long>, ids binary, segment_ends array<int>, "
+    return (_texts(docs).mapInArrow(run, "doc_ids array<long>, starts array<long>, ids binary, segment_ends array<int>, "
                              "positions binary")
             .select(F.monotonically_increasing_id().alias("sequence_id"), "*"))
