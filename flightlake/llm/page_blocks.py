@@ -9,6 +9,9 @@ from html import unescape
 #: Where a block lies: in the marked article, outside it, or in an element that never holds main text.
 MAIN, OPEN, FRAME = "main", "open", "frame"
 
+#: Inside an element that looks like a frame but may hold the marked article; its own text counts as FRAME.
+_AROUND = "around"
+
 #: A comment, another declaration, or a tag with its attributes; a sign that opens neither is text.
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
@@ -31,23 +34,52 @@ FRAME_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "comments", "consent", "cookie", "cookies", "disqus", "footer", "menu", "navbar", "navigation",
                "newsletter", "notice", "popup", "promo", "sidebar", "sponsored", "subscribe"}
 
+#: Words for adverts and readers' comments: an article in such a block is an advert or a comment.
+CLOSED_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "comment", "comments", "disqus", "promo", "sponsored"}
+
+#: First words of names that tell what an element has or lacks, such as has-sidebar, not what it is.
+_HAVING = {"has", "no", "with", "without"}
+
 #: End tags that authors leave out: an opening tag closes an open element of these kinds.
 _CLOSED_BY = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
               "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
-def _is_frame(name: str, attributes: str, in_main: bool) -> bool:
-    if name in FRAME_ELEMENTS or name == "header" and not in_main:
-        return True
+def _frame(name: str, attributes: str, in_main: bool) -> str | None:
+    """FRAME for an element that never holds main text, _AROUND for one that may hold the marked article, or None."""
+    if name in FRAME_ELEMENTS and name != "form" or name == "header" and not in_main:
+        return FRAME
+    found = _AROUND if name == "form" else None
     if "=" not in attributes and "hidden" not in attributes:
-        return False
+        return found
     for key, value in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), value.strip("\"'").lower()
-        if key == "hidden" or key == "role" and value in FRAME_ROLES:
-            return True
-        if key in ("class", "id") and name not in ("html", "body") and FRAME_WORDS.intersection(_NAME.findall(value)):
-            return True
-    return False
+        if key == "hidden" or key == "role" and value in FRAME_ROLES - {"form"}:
+            return FRAME
+        if key == "role" and value == "form":
+            found = _AROUND
+        if key in ("class", "id") and name not in ("html", "body"):
+            for words in map(_NAME.findall, value.split()):
+                if words and words[0] not in _HAVING and FRAME_WORDS.intersection(words):
+                    if CLOSED_WORDS.intersection(words):
+                        return FRAME
+                    found = _AROUND
+    return found
+
+
+def _place_in(name: str, attributes: str, place: str, stack: list[tuple[str, str]]) -> str:
+    """Where the content of a new element lies, from the place it stands in and the elements open around it."""
+    if place == FRAME:
+        return FRAME
+    frame = _frame(name, attributes, place == MAIN)
+    if name in ("article", "main") and frame != FRAME:
+        return MAIN
+    if frame == _AROUND:
+        outer = {open_name for open_name, _ in stack}
+        if name == "form" and outer <= {"html", "body"} and not _frame("div", attributes, False):
+            return OPEN  # it may hold the whole page
+        return FRAME if "article" in outer else _AROUND
+    return frame or place
 
 
 def blocks(html: str) -> Iterator[tuple[str, str]]:
@@ -76,10 +108,10 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
                 waiting.append(" ")
             # Only an inline element that is no main text, and what it may hold of its own kind, is kept track of.
             followed = any(name == open_name for open_name, _ in stack)
-            if name in EMPTY or not followed and (found[1] or not _is_frame(name, found[3], place == MAIN)):
+            if name in EMPTY or not followed and (found[1] or not _frame(name, found[3], place == MAIN)):
                 continue
         if text := finished():
-            yield place, text
+            yield FRAME if place == _AROUND else place, text
         if found[1]:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == name:
@@ -92,11 +124,8 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
             if stack and stack[-1][0] in _CLOSED_BY.get(name, ()):
                 stack.pop()
                 place = stack[-1][1] if stack else OPEN
-            if place != FRAME and _is_frame(name, found[3], place == MAIN):
-                stack.append((name, FRAME))
-            else:
-                stack.append((name, MAIN if place == OPEN and name in ("article", "main") else place))
+            stack.append((name, _place_in(name, found[3], place, stack)))
         place = stack[-1][1] if stack else OPEN
     waiting.append(html[at:])
     if text := finished():
-        yield place, text
+        yield FRAME if place == _AROUND else place, text

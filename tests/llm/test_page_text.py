@@ -15,6 +15,23 @@ def test_blocks():
         ("main", "A & B"), ("main", "one two three"), ("main", "1 < 2"), ("open", "loose")]
 
 
+def test_articles_in_wrappers_that_look_like_frames():
+    def kept(html: str) -> list[tuple[str, str]]:
+        return [(place, text) for place, text in blocks(html) if place != "frame"]
+
+    for before, after in (("<div class='layout has-sidebar'>", "</div>"), ("<div class='content-sidebar-wrap'>", "</div>"),
+                          ("<body><form id=page><div>", "</div></form>"), ("<div id=menu-page><form>", "</form></div>"),
+                          ("<main><div class=sidebar-layout>", "</div></main>")):
+        for name in ("article", "main"):
+            page = f"{before}<{name} class='post cookies'><p>text</p></{name}><aside>more</aside>{after}"
+            assert kept(page) == [("main", "text")], page
+    assert kept("<body><form action=/><div>the whole page</div></form>") == [("open", "the whole page")]
+    for block in ("<div id=comments>", "<div class='sidebar ads'>", "<aside>", "<div class=sidebar hidden>",
+                  "<article>text<div class=sidebar>"):
+        assert "other" not in str(kept(f"{block}<article>other</article>")), block
+    assert kept("<div class=sidebar>links</div>") == []
+
+
 def test_suffix_ranks_follow_the_words():
     draw = np.random.default_rng(1)
     words, bounds = draw.integers(1, 4, 300).astype(np.uint64), np.array([0, 0, 120, 121, 300])
