@@ -12,9 +12,13 @@ MAIN, OPEN, FRAME = "main", "open", "frame"
 #: Inside an element that looks like a frame but may hold the marked article; its own text counts as FRAME.
 _AROUND = "around"
 
+#: An attribute's name and value.  A quote opens a value only right after the equals sign; elsewhere it is a plain character.
+_KEY = r"""(=[^\s/>=]*+|[^\s/>=]++)"""
+_VALUE = r"""(?:\s*+=\s*+("[^"]*"|'[^']*'|[^\s>]*+))?+"""
+_ATTRIBUTE = re.compile(_KEY + _VALUE)
+
 #: A comment, another declaration, or a tag with its attributes; a sign that opens neither is text.
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>""", re.DOTALL)
-_ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|" + _KEY + _VALUE + ")*+)>", re.DOTALL)
 _NAME = re.compile(r"[a-z]+")
 
 #: Elements whose content is no markup, and those that have no content.

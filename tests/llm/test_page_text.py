@@ -32,6 +32,15 @@ def test_articles_in_wrappers_that_look_like_frames():
     assert kept("<div class=sidebar>links</div>") == []
 
 
+def test_stray_quotes_in_tags():
+    # Made-up tags with a quote too many.
+    for tag in ('<a href="x"">', "<img alt=Joe's>", '<img alt=5" title="a > b">', '<p title="a"b">', "<a href=/?q=\">",
+                "<a ' href='x'>", '<a = "x>'):
+        assert "".join(t for _, t in blocks(f'{tag}text <b class="c">and</b> more <i id=\'d\'>words</i>')) == (
+            "text and more words"), tag
+    assert list(blocks("""<p id=Joe's class="ad">buy</p><p data-a="x"" class='ad'>buy</p>""")) == [("frame", "buy")] * 2
+
+
 def test_suffix_ranks_follow_the_words():
     draw = np.random.default_rng(1)
     words, bounds = draw.integers(1, 4, 300).astype(np.uint64), np.array([0, 0, 120, 121, 300])
