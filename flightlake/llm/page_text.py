@@ -4,7 +4,8 @@ What a page marks as its article stays, and what it marks as menu, footer,
 advert and so on goes.  Text outside both is judged by the host's other pages:
 the words outside articles form one stream per page, suffix arrays over these
 streams find runs of words that distinct pages share, and words covered by
-such runs are removed.  Unique runs stay.
+such runs are removed.  Unique runs stay.  A few words that stand alone
+between articles are one run.
 
 Each task sorts the suffixes of the pages that it reads and hands on one row
 per distinct beginning, so a host with a third of all pages is spread over all
@@ -70,18 +71,21 @@ def suffix_ranks(words: np.ndarray, bounds: np.ndarray, depth: int = RUN_WORDS)
     return ranks
 
 
-def run_names(words: np.ndarray, at: np.ndarray, size: int = RUN_WORDS) -> np.ndarray:
-    """A name for the ``size`` words that start at each place, the same in every task."""
-    found = np.zeros(len(at), np.uint64)
+def run_names(words: np.ndarray, bounds: np.ndarray, at: np.ndarray, size: int = RUN_WORDS) -> np.ndarray:
+    """A name for the ``size`` words that start at each place, or those up to its part's end, the same in every task."""
+    found, ends = np.zeros(len(at), np.uint64), np.repeat(bounds[1:], np.diff(bounds))[at]
     for step in range(size):
-        found = T.mixed(found + words[at + step] + np.uint64(step))
+        inside = at + step < ends
+        found[inside] = T.mixed(found[inside] + words[at[inside] + step] + np.uint64(step))
     return found.view(np.int64)
 
 
 def _whole_runs(bounds: np.ndarray) -> np.ndarray:
-    """Places with at least RUN_WORDS words left in their part."""
-    ends = np.repeat(bounds[1:], np.diff(bounds))
-    return np.flatnonzero(np.arange(len(ends)) + RUN_WORDS <= ends)
+    """Places with at least RUN_WORDS words left in their part, and the starts of parts that have fewer in all."""
+    sizes = np.diff(bounds)
+    starts, ends = np.repeat(bounds[:-1], sizes), np.repeat(bounds[1:], sizes)
+    at = np.arange(len(ends))
+    return np.flatnonzero((at + RUN_WORDS <= ends) | (at == starts))
 
 
 def repeated_runs(pages: DataFrame) -> DataFrame:
@@ -107,7 +111,7 @@ def repeated_runs(pages: DataFrame) -> DataFrame:
             first = np.flatnonzero(np.diff(ranks[order], prepend=-1))
             least, most = ((f.reduceat(page, first) if len(first) else page) for f in (np.minimum, np.maximum))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(run_names(words, whole[order][first])), pa.array(least), pa.array(most)],
+                [pa.array(run_names(words, bounds, whole[order][first])), pa.array(least), pa.array(most)],
                 ["run", "least", "most"])
 
     return (pages.select("host", "html").mapInArrow(run, "run long, least long, most long")
@@ -127,7 +131,7 @@ def undecided_runs(pages: DataFrame) -> DataFrame:
                 words, bounds = host_words(parts, [_hash(host)] * len(parts))
                 at = _whole_runs(bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), page, np.int64)), pa.array(at), pa.array(run_names(words, at))],
+                    [pa.array(np.full(len(at), page, np.int64)), pa.array(at), pa.array(run_names(words, bounds, at))],
                     ["page", "at", "run"])
 
     return pages.select("page", "host", "html").mapInArrow(run, "page long, at long, run long").distinct()
@@ -138,18 +142,23 @@ def main_text(html: str, covered: Iterable[int] = ()) -> str:
 
     ``covered`` lists where repeated runs start, counted in words outside articles.
     """
-    gone = {start + step for start in covered for step in range(RUN_WORDS)}
-    kept, at = [], 0
+    starts, kept, at, until = set(covered), [], 0, 0
     for place, text in blocks(html):
         if place == MAIN:
             kept.append(text)
+            until = at  # a run ends with its part
             continue
         # Words here are those of the streams, which hold no other white space than blanks between them.
         words = text.encode("utf-8", "replace").split()
+        left = []
+        for at, word in enumerate(words, at):
+            if at in starts:
+                until = at + RUN_WORDS
+            if at >= until:
+                left.append(word)
+        at += bool(words)
         if place != FRAME:
-            left = [word for i, word in enumerate(words, at) if i not in gone]
             kept.append(text if len(left) == len(words) else b" ".join(left).decode())
-        at += len(words)
     return "\n\n".join(filter(None, kept))
 
 

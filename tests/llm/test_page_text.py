@@ -62,3 +62,13 @@ def test_repeated_runs_outside_articles_go(spark):
     assert [found[i] for i in range(6)] == unique
     # Another host, an article, and a page that is only there twice: nothing is repeated from page to page.
     assert found[10] == found[11] == found[12] == notice
+
+
+def test_short_repeated_blocks_between_articles_go(spark):
+    pages = [(i, f"https://host.example/{i}", f"<article>{prose(i, 20)}</article><div>Share this story</div>"
+              f"<article>{prose(i + 50, 20)}</article><div>Only here {i}</div>") for i in range(4)]
+    pages.append((9, "https://other.example/", "<article>one</article><div>Share this story</div>"))
+    found = {r.page_id: r.text for r in P.extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(4)] == [f"{prose(i, 20)}\n\n{prose(i + 50, 20)}\n\nOnly here {i}" for i in range(4)]
+    assert found[9] == "one\n\nShare this story"
