@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -100,14 +100,15 @@ def status_steps(flights: DataFrame, updates: DataFrame, order: str = "seq",
             .drop("_slice", "_first_slice", "_carry"))
 
 
+def status_changed() -> Column:
+    """Whether a step really changes the status: an exact comparison, never true with a null on either side."""
+    return F.coalesce(F.col("status") != F.col("previous"), F.lit(False))
+
+
 def status_change_log(steps: DataFrame, start_id: int, now: dt.datetime, remark: str = STATUS_REMARK,
                       order: str = "seq") -> DataFrame:
-    """History rows for the steps that really change the status, ids in update order.
-
-    The comparison is exact; a null on either side logs nothing.
-    """
-    changed = steps.filter(F.col("status").isNotNull() & F.col("previous").isNotNull()
-                           & (F.col("status") != F.col("previous")))
+    """History rows for the steps that really change the status, ids in update order."""
+    changed = steps.filter(status_changed())
     stamp = F.lit(now).cast("timestamp")
     numbered = ranked(changed.select(order, "flight_id", "status", "status_time"), [order],
                       "status_history_id", start_id)

@@ -1,10 +1,11 @@
 """Status updates as a restartable Structured Streaming query.
 
-Each micro-batch continues from the statuses left by earlier batches: it
-drops rows already applied (same ``seq``, or a ``seq`` at or below the
-highest one applied, since updates arrive in ``seq`` order), applies the rest
-onto the flights' current statuses, and appends its steps and history rows as
-batch ``batch_id``.  Replaying a batch rewrites only its own folders.
+Each micro-batch drops the rows whose ``seq`` was applied before and puts the
+rest among their flights' earlier updates by ``seq``, so an update that lands
+late counts as if it had come in time.  It logs every change that is not in
+the history yet, also one that an earlier update became through a late one.
+A logged row stays, even if a late update already brought the same status.
+Replaying a batch rewrites only its own folders.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightlake.operators.changes import STATUS_REMARK, history_columns
+from flightlake.operators.changes import (STATUS_REMARK, distinct_updates, history_columns, status_change_log,
+                                          status_changed, status_steps)
 from flightlake.operators.sequence import max_id
-from flightlake.plans.status import plan_status_updates
+from flightlake.session import cut_lineage
 from flightlake.spec import STATUS_UPDATES_SCHEMA
 from flightlake.store import StoredTable
 
-STEP_COLUMNS = ["flight_id", "seq", "status"]
+UPDATE_COLUMNS = ["flight_id", "seq", "status", "status_time"]
 
 
 def status_tables(spark: SparkSession, root: str, history_base: str) -> dict[str, StoredTable]:
@@ -29,39 +31,35 @@ def status_tables(spark: SparkSession, root: str, history_base: str) -> dict[str
             "flight_status_history": StoredTable(spark, "flight_status_history", root, history_base)}
 
 
+def _applied(steps: DataFrame) -> DataFrame:
+    """Each applied update once; one whose change was logged later is stored a second time."""
+    return steps.groupBy("flight_id", "seq").agg(
+        F.first("status").alias("status"), F.first("status_time").alias("status_time"), F.max("logged").alias("logged"))
+
+
 def apply_status_batch(updates: DataFrame, batch_id: int, flights: DataFrame,
                        tables: dict[str, StoredTable], now: dt.datetime, remark: str = STATUS_REMARK) -> None:
     steps_table, history_table = tables["status_steps"], tables["flight_status_history"]
-    empty_steps = updates.select(*STEP_COLUMNS).limit(0)
-    prior = steps_table.read(before=batch_id, schema_from=empty_steps)
-    applied_through = prior.agg(F.max("seq")).first()[0]
-    fresh = updates.dropDuplicates(["seq"])
-    if applied_through is not None:
-        fresh = fresh.filter(F.col("seq") > F.lit(applied_through))
+    rows = distinct_updates(updates).select(*UPDATE_COLUMNS, F.lit(False).alias("logged"))
+    prior = _applied(steps_table.read(before=batch_id, schema_from=rows))
+    fresh = rows.join(prior.select("seq"), "seq", "left_anti")
+    earlier = prior.join(fresh.select("flight_id").distinct(), "flight_id", "left_semi")
+    steps = cut_lineage(status_steps(flights, fresh.withColumn("fresh", F.lit(True)).unionByName(
+        earlier.withColumn("fresh", F.lit(False)))))
+    unlogged = steps.filter(~F.col("logged"))
     history = history_table.read(before=batch_id)
-    # A status set to null by an earlier step stays null: carry the applied flag, not the value.
-    last = (prior.groupBy("flight_id").agg(F.max_by("status", "seq").alias("_last"))
-            .withColumn("_applied", F.lit(True)))
-    state = (flights.join(last, "flight_id", "left")
-             .withColumn("status", F.when(F.col("_applied"), F.col("_last")).otherwise(F.col("status")))
-             .drop("_last", "_applied"))
-    run = plan_status_updates(state, history, fresh, now, remark, history_start=max_id(history, "status_history_id"))
-    history_table.append(history_columns(run.history), batch_id)
-    steps_table.append(fresh.join(flights.select("flight_id").distinct(), "flight_id", "left_semi")
-                       .select(*STEP_COLUMNS), batch_id)
-
-
-def status_summary(flights: DataFrame, tables: dict[str, StoredTable], history_base: DataFrame) -> DataFrame:
+    logged = status_change_log(unlogged, max_id(history, "status_history_id"), now, remark)
+    history_table.append(history_columns(logged), batch_id)
+    steps_table.append(unlogged.filter(F.col("fresh") | status_changed())
+                       .select(*UPDATE_COLUMNS, status_changed().alias("logged")), batch_id)
+
+
+def status_summary(flights: DataFrame, tables: dict[str, StoredTable]) -> DataFrame:
     """flight_id, old_status (stored), new_status, changes over every batch applied so far."""
-    steps = tables["status_steps"].read()
-    logged = tables["flight_status_history"].read().join(
-        history_base.select("status_history_id").distinct(), "status_history_id", "left_anti")
-    per_flight = steps.groupBy("flight_id").agg(F.max_by("status", "seq").alias("new_status"))
-    stored = flights.select("flight_id", F.col("status").alias("old_status")).dropDuplicates(["flight_id"])
-    changes = logged.groupBy("flight_id").agg(F.count(F.lit(1)).cast("int").alias("changes"))
-    return (per_flight.join(stored, "flight_id").join(changes, "flight_id", "left")
-            .select("flight_id", "old_status", "new_status",
-                    F.coalesce(F.col("changes"), F.lit(0)).alias("changes")))
+    steps = status_steps(flights, _applied(tables["status_steps"].read()))
+    return steps.groupBy("flight_id").agg(
+        F.first("stored_status").alias("old_status"), F.max_by("status", "seq").alias("new_status"),
+        F.count_if(status_changed()).cast("int").alias("changes"))
 
 
 def start_status_stream(spark: SparkSession, source: str, flights: DataFrame, tables: dict[str, StoredTable],
