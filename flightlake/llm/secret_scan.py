@@ -48,6 +48,12 @@ def has_header(token: str) -> bool:
         return False
 
 
+#: A private key with its header lines, if any.  In JSON and source code its line breaks are escaped, and its lines may
+#: be quoted strings joined by commas or plus signs.
+_KEY_BLOCK = (r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"
+              r"""(?:(?:[\s"',+]|\\+[nr]?)*+[A-Z][A-Za-z0-9-]*+:\x20*+[^\s\\"']*+)*+"""
+              r"""[A-Za-z0-9+/=\s\\"',]++-----END (?:[A-Z]+ )?PRIVATE KEY-----""")
+
 #: Kind, keywords in lower case, the pattern that must start at a hit, and what a match must also pass.
 RULES: tuple[tuple[str, tuple[str, ...], re.Pattern, Callable[[re.Match], bool]], ...] = (
     ("assign", ("password", "passwd", "secret", "token", "apikey", "api_key"),
@@ -58,9 +64,7 @@ RULES: tuple[tuple[str, tuple[str, ...], re.Pattern, Callable[[re.Match], bool]]
     ("platform", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "npm_"),
      re.compile("(?:gh[pousr]|npm)_[A-Za-z0-9]{36}(?![A-Za-z0-9])"), lambda m: has_checksum(m[0])),
     ("signed", ("eyj",), re.compile(r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", re.ASCII), lambda m: has_header(m[0])),
-    ("block", ("-----begin ",),
-     re.compile(r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END (?:[A-Z]+ )?PRIVATE KEY-----"),
-     lambda m: True),
+    ("block", ("-----begin ",), re.compile(_KEY_BLOCK), lambda m: True),
 )
 
 

@@ -51,3 +51,19 @@ def test_tokens_count_only_with_their_checksum():
     assert [s[2] for s in S.secret_spans(f"{head}.eyJhIjoxfQ.c2ln")] == ["signed"]
     assert S.secret_spans("eyJhIjoxfQ.eyJhIjoxfQ.c2ln") == []
     assert S.masked(f"x {good}!", S.secret_spans(f"x {good}!")) == f"x {S.MASK}!"
+
+
+def test_private_keys_with_escaped_breaks_and_header_lines():
+    # Made-up keys: the lines are no key material.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    plain = [begin, "TWFkZSB1cA+/" * 4, "bm8ga2V5", end]
+    headed = [begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D", "", *plain[1:]]
+    for lines in (plain, headed):
+        for line_break in ("\n", "\r\n", " ", "\\n", "\\r\\n", "\\\\n", '\\n" +\n    "', "',\n '", "\\n\\\n"):
+            key = line_break.join(lines)
+            text = f'{{"private_key": "{key}\\n", "id": 1}}'
+            assert S.masked(text, S.secret_spans(text)) == f'{{"private_key": "{S.MASK}\\n", "id": 1}}', text
+        key = json.dumps("\n".join(lines)).replace("/", "\\/").replace("=", "\\u003d")
+        assert S.masked(key, S.secret_spans(key)) == f'"{S.MASK}"'
+    for text in (f"{begin} ... {end}", f"{begin}\nTWFkZSB1cA", f"{begin}\n(your key)\n{end}"):
+        assert S.secret_spans(text) == []
