@@ -156,7 +156,8 @@ def _pruned(rows: pd.DataFrame, bad: np.ndarray, held_back: np.ndarray) -> Rule
 
     def judged(conditions: tuple) -> Rule:
         found = Rule(conditions, 0.0).holds(check)
-        return Rule(conditions, (truth[found].sum() + 1) / (found.sum() + 1.1))
+        # Half a right and half a wrong row are added: a rule that no held-back row supports is as good as a guess.
+        return Rule(conditions, (truth[found].sum() + 0.5) / (found.sum() + 1))
 
     return max((judged(grown[:n]) for n in range(len(grown), 0, -1)), key=lambda r: r.precision)
 

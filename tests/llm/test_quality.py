@@ -44,6 +44,16 @@ def test_rules_find_the_thresholds_that_made_the_labels():
     assert quality_rules.learn_rules(rows, np.zeros(3000, bool)) == []
 
 
+def test_rules_need_held_back_rows_that_support_them():
+    # Two mislabelled rows far from all others, both among those that grow rules in one of the turns.
+    draw = np.random.default_rng(2)
+    rows = pd.DataFrame({name: draw.random(300) for name in quality_rules.FEATURES})
+    bad = np.zeros(300, bool)
+    bad[[0, 3]] = True
+    rows.loc[bad, "repeated_lines"] = 5.0
+    assert quality_rules.learn_rules(rows, bad) == []
+
+
 def test_held_out_documents_are_told_apart(spark):
     docs, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
