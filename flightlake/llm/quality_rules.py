@@ -200,10 +200,11 @@ def base_failed(min_words: int = 50, max_repeated_percent: int = 50) -> Column:
 def rules_from_labels(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> list[Rule]:
     """Rules learned from at most ``max_labelled`` documents with a label in ``quality`` (1 good, 0 bad)."""
     chosen = labelled_documents(docs, labels, "quality", max_labelled)
-    rows = with_statistics(chosen).select(
-        F.col("row.doc_id").alias("doc_id"), F.col("row.label").alias("label"),
-        *[F.expr(e).alias(name) for name, e in FEATURES.items()]).toPandas()
-    rows = rows.sort_values(["doc_id", *FEATURES], ignore_index=True).sample(frac=1, random_state=1)
+    described = F.struct(F.col("row.label").alias("label"), *[F.expr(e).alias(name) for name, e in FEATURES.items()])
+    # A document that is there in many rows counts once.
+    rows = with_statistics(chosen).groupBy(F.col("row.doc_id").alias("doc_id")).agg(
+        F.min(described).alias("least")).select("doc_id", "least.*").toPandas()
+    rows = rows.sort_values("doc_id", ignore_index=True).sample(frac=1, random_state=1)
     return learn_rules(rows[list(FEATURES)], rows["label"].to_numpy() == 0) if len(rows) else []
 
 

@@ -54,6 +54,15 @@ def test_rules_need_held_back_rows_that_support_them():
     assert quality_rules.learn_rules(rows, bad) == []
 
 
+def test_a_repeated_document_counts_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 5, f"some words {i}") for i in range(100)] + [(7, "a # b")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, quality int")
+    seen = []
+    monkeypatch.setattr(quality_rules, "learn_rules", lambda rows, bad: seen.append((len(rows), int(bad.sum()))) or [])
+    quality_rules.rules_from_labels(docs, labels)
+    assert seen == [(6, 3)]
+
+
 def test_held_out_documents_are_told_apart(spark):
     docs, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
