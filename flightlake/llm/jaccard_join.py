@@ -12,7 +12,7 @@ blocks.  Tasks give back link counts and one edge per class, never all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from math import comb
 
@@ -58,7 +58,7 @@ def shingle_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(owner[new], np.arange(len(bounds)))
 
 
-def _set_names(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def set_names(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two 64-bit names of each set of hashes, equal for equal sets."""
     sums = [np.concatenate([[np.uint64(0)], np.cumsum(T.mixed(hashes ^ np.uint64(salt)))])
             for salt in (0x51ED270B, 0x2545F4914F6CDD1D)]
@@ -94,7 +94,7 @@ def profiles(docs: DataFrame) -> DataFrame:
             signatures, keys = [b""] * (len(starts) - 1), [[]] * (len(starts) - 1)
             for at, row, key in zip(filled, values.astype(np.uint8), bands.tolist()):
                 signatures[at], keys[at] = row.tobytes(), key
-            a, b = _set_names(hashes, starts)
+            a, b = set_names(hashes, starts)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_hash"), pa.array(a), pa.array(b),
                  pa.array(np.diff(starts).astype(np.int64)),
@@ -176,7 +176,7 @@ def _with_starts(parts: list[pa.RecordBatch], key: str) -> tuple[pa.Table, np.nd
     return found, np.concatenate([[0], change, [found.num_rows]])
 
 
-def _pairs(own: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+def pairs_of_blocks(own: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of one comparison: between its two blocks, or within one."""
     if low == high:
         return np.triu_indices(len(own), 1)
@@ -184,7 +184,7 @@ def _pairs(own: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray
     return np.repeat(low, len(high)), np.tile(high, len(low))
 
 
-def _forest(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forest(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links from each node to the least one that it is joined to, in place of all its links."""
     label = np.arange(len(nodes))
     while True:
@@ -221,9 +221,9 @@ def candidate_edges(classes: DataFrame, threshold: float) -> DataFrame:
                 if size < 2 or size == 2 and low[start] == high[start]:
                     continue
                 here = slice(start, start + size)
-                a, b = _pairs(own[here], low[start], high[start])
+                a, b = pairs_of_blocks(own[here], low[start], high[start])
                 good = likely_pairs(signatures[here], signatures[here], a, b, threshold)
-                found.append(_forest(nodes[here], a[good], b[good]))
+                found.append(forest(nodes[here], a[good], b[good]))
             a, b = map(np.concatenate, zip(*found))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -248,7 +248,8 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     return found
 
 
-def exact_links(members: DataFrame, threshold: float) -> DataFrame:
+def exact_links(members: DataFrame, threshold: float,
+                sets_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]] = shingle_hashes) -> DataFrame:
     """For classes in groups: (``node``, ``other``, ``links``) from comparing their shingle sets.
 
     ``links`` counts the texts of linked classes that one comparison found;
@@ -264,7 +265,7 @@ def exact_links(members: DataFrame, threshold: float) -> DataFrame:
                 rows.column(name).to_numpy() for name in ("node", "own", "low", "high", "copies"))
             every = []
             for part in T.text_slices(rows.to_batches()):
-                hashes, bounds = shingle_hashes(part.column("text"))
+                hashes, bounds = sets_of(part.column("text"))
                 every += np.split(hashes, bounds[1:-1])
             out = []
             for start, end in zip(starts[:-1], starts[1:]):
@@ -277,7 +278,7 @@ def exact_links(members: DataFrame, threshold: float) -> DataFrame:
                 np.fill_diagonal(linked, False)
                 a, b = np.nonzero(np.triu(linked))
                 other = nodes[start:end].copy()
-                tied, least = _forest(nodes[start:end], a, b)
+                tied, least = forest(nodes[start:end], a, b)
                 other[np.searchsorted(nodes[start:end], tied)] = least
                 out.append((nodes[start:end], other, linked @ copies[start:end]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*out)],

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import (bpe, column_packing, jaccard_join, neighbour_quality, page_text, quality_rules, secret_scan,
-                            token_output, tree_sharding, weighted_samples)
+from flightlake.llm import (bpe, column_packing, jaccard_join, neighbour_quality, page_text, quality_rules, resampling,
+                            secret_scan, signature_forest, token_output, tree_sharding, weighted_samples)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,14 @@ def documents_with_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def pages_as_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_drawn_towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document reads like the benchmark's texts, and its place among the quarter drawn."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_in_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies by word pairs that each document is in, and whether it stands for the group."""
+    return signature_forest.near_copies(table(spark, folder, "documents"))

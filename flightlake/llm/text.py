@@ -6,6 +6,7 @@ a batch of texts is handled by a few numpy passes instead of a loop per word.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,6 +28,20 @@ WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: ASCII characters other than letters and digits; all bytes of other characters belong to words.
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
+#: Maps A to Z to a to z and every other byte to itself.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
+
+def _crc_table() -> np.ndarray:
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, (table >> 1) ^ np.uint32(0xEDB88320), table >> 1)
+    return table
+
+
+_CRC = _crc_table()
+
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -55,6 +70,37 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def in_pieces(batches: Iterable[pa.RecordBatch], separators: np.ndarray, column: str = "text",
+              limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Iterator[tuple[np.ndarray, np.ndarray, bool]]]]:
+    """Rows with the bytes of their texts, a long text in pieces, so that memory stays bounded.
+
+    Each piece is (bytes, where each text starts with the end last, whether it
+    goes on with a text begun before).  Texts are cut only between words, and
+    a piece that goes on starts with the last word of the one before it.
+    """
+    for rows in text_slices(batches, column, limit):
+        data, bounds = utf8_bytes(rows.column(column))
+        yield rows, _pieces(data, bounds, separators, limit)
+
+
+def _pieces(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray, limit: int):
+    if len(bounds) != 2 or len(data) <= limit:
+        yield data, bounds, False
+        return
+    start, end, step = 0, 0, 1 << 12
+    while end < len(data):
+        more = start > 0 or end > 0
+        end = max(end + 1, start + limit)
+        while end < len(data) and not separators[data[end:end + step]].any():
+            end += step
+        end = min(len(data), end + int(separators[data[end:end + step]].argmax())) if end < len(data) else len(data)
+        yield data[start:end], np.array([0, end - start]), more
+        back = separators[data[start:end]][::-1]
+        blank = int(back.argmin())
+        length = int(back[blank:].argmax())
+        start = end - blank - length if length else start
+
+
 def runs(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the longest runs without separators; no run crosses from text to text."""
     inside = np.zeros(len(data) + 2, bool)
@@ -93,6 +139,23 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mixed((sums[ends] - sums[starts]) * back[starts])
 
 
+def run_crc32(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray | int = 0) -> np.ndarray:
+    """The unsigned CRC-32 of the bytes of each run, going on from the checksums ``before``."""
+    sizes = ends - starts
+    order = np.argsort(np.minimum(sizes, 65535).astype(np.uint16), kind="stable")[::-1]
+    at, ordered = starts[order], sizes[order]
+    state = ~np.broadcast_to(np.asarray(before, np.uint32), len(starts))[order]
+    together = 64  # the few longer runs go one by one
+    for step in range(min(together, int(ordered[0]) if len(order) else 0)):
+        n = len(order) - int(np.searchsorted(ordered[::-1], step, "right"))
+        state[:n] = _CRC[(state[:n] ^ data[at[:n] + step]) & 255] ^ (state[:n] >> 8)
+    for i in range(len(order) - int(np.searchsorted(np.minimum(ordered, 65535)[::-1], together, "right"))):
+        state[i] = ~np.uint32(zlib.crc32(data[at[i] + together:at[i] + ordered[i]].tobytes(), int(~state[i])))
+    found = np.empty(len(order), np.uint32)
+    found[order] = ~state
+    return found
+
+
 def window_hashes(words: np.ndarray, bounds: np.ndarray, size: int, short: bool = True
                   ) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, first words) of all windows of ``size`` consecutive words of one text.

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from flightlake.llm import (bpe, column_packing, jaccard_join, neighbour_quality, page_text, quality_rules, secret_scan,
-                            token_output, tree_sharding, weighted_samples)
+from flightlake.llm import (bpe, column_packing, jaccard_join, neighbour_quality, page_text, quality_rules, resampling,
+                            secret_scan, signature_forest, token_output, tree_sharding, weighted_samples)
 
 RULES = [quality_rules.Rule((("symbols_per_word", True, 0.5),), 1.0)]
 
@@ -17,6 +17,8 @@ def labels(docs):
 
 PER_ROW = {
     "links": jaccard_join.near_duplicates,
+    "copies": signature_forest.near_copies,
+    "draws": lambda docs: resampling.resample(docs, docs, carry=("ids", "row")),
     "secrets": secret_scan.find_secrets,
     "masked": secret_scan.mask_secrets,
     "rules": lambda docs: quality_rules.apply_quality_rules(docs, RULES),
