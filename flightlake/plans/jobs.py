@@ -20,6 +20,7 @@ from flightlake.operators.normalize import (NORMALIZED_COLUMNS, airline_candidat
                                             airport_candidates, distinct_time_texts,
                                             flight_candidates, normalize_records)
 from flightlake.operators.sequence import max_id, ranked
+from flightlake.plans.daily_load import load_days, load_history
 from flightlake.plans.feed_load import FLIGHT_OUTPUT, plan_feed_load, rejection_summary
 from flightlake.operators import lookups as L
 from flightlake.operators import validate as V
@@ -392,6 +393,13 @@ def ingest_feed_constant_keys(spark: SparkSession, folder: str, now=None, out: s
     return ingest_feed(spark, folder, now, out, keys="constant")
 
 
+def ingest_feed_by_day(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """Loads the feed as one commit per day and returns, for every load and table, what it added and what it shows."""
+    tables = _stored_tables(spark, folder, out or new_run_dir(spark, label="daily-loads"))
+    load_days(_payloads(spark, folder), tables, as_instant(now))
+    return load_history(spark, tables)
+
+
 def load_payloads_whole(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
     """Loads each payload all-or-nothing; writes the accepted ones and returns one outcome per payload."""
     now = as_instant(now)

@@ -23,6 +23,34 @@ def batch_name(batch_id: int) -> str:
     return f"{BATCH_PREFIX}{batch_id:012d}"
 
 
+def _load_marks(spark: SparkSession, root: str, kind: str) -> set[int]:
+    folder = f"{root.rstrip('/')}/_loads/{kind}"
+    if not path_exists(spark, folder):
+        return set()
+    fs, path = hadoop_path(spark, folder)
+    return {int(status.getPath().getName()[len(BATCH_PREFIX):]) for status in fs.listStatus(path)}
+
+
+def _mark_load(spark: SparkSession, root: str, kind: str, batch_id: int) -> None:
+    fs, path = hadoop_path(spark, f"{root.rstrip('/')}/_loads/{kind}/{batch_name(batch_id)}")
+    fs.create(path, True).close()
+
+
+def begin_load(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Hides batch ``batch_id`` of all tables under ``root`` until the load is finished."""
+    _mark_load(spark, root, "begun", batch_id)
+
+
+def finish_load(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Shows batch ``batch_id`` in all tables under ``root`` at once: creating one empty file is the commit."""
+    _mark_load(spark, root, "finished", batch_id)
+
+
+def finished_loads(spark: SparkSession, root: str) -> list[int]:
+    """The batch ids of the loads that were finished under ``root``, in order."""
+    return sorted(_load_marks(spark, root, "finished"))
+
+
 @dataclass
 class StoredTable:
     spark: SparkSession
@@ -35,14 +63,20 @@ class StoredTable:
         return f"{self.root.rstrip('/')}/{self.name}"
 
     def batch_ids(self) -> list[int]:
+        """The batches that readers see: written whole, and not part of an unfinished load."""
         if not path_exists(self.spark, self.batches_path):
             return []
+        finished = _load_marks(self.spark, self.root, "finished")
+        hidden = _load_marks(self.spark, self.root, "begun") - finished
         fs, path = hadoop_path(self.spark, self.batches_path)
         ids = []
         for status in fs.listStatus(path):
             n = status.getPath().getName()
-            if n.startswith(BATCH_PREFIX) and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                ids.append(int(n[len(BATCH_PREFIX):]))
+            if not n.startswith(BATCH_PREFIX):
+                continue
+            batch = int(n[len(BATCH_PREFIX):])
+            if batch in finished or (batch not in hidden and fs.exists(status.getPath().suffix("/_SUCCESS"))):
+                ids.append(batch)
         return sorted(ids)
 
     def read(self, before: int | None = None, schema_from: DataFrame | None = None) -> DataFrame:
