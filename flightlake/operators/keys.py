@@ -82,9 +82,9 @@ def insert_if_absent(target: DataFrame, candidates: DataFrame, key: str, id_colu
     """
     columns = columns or [c for c in target.columns]
     values = [c for c in columns if c != id_column and c in candidates.columns]
-    stored = target.filter(F.col(key).isNotNull()).select(fixed_width_key(F.col(key)).alias(KEY)).distinct()
-    fresh = candidates.join(stored, fixed_width_key(F.col(key)) == F.col(KEY), "left_anti")
-    first = first_by_order(fresh, fixed_width_key(F.col(key)), order, values)
+    stored = target.filter(F.col(key).isNotNull()).select(fixed_width_key(F.col(key)).alias(KEY))
+    # One row per key goes into the join, so a code that a third of all candidates hold is no hot key there.
+    first = first_by_order(candidates, fixed_width_key(F.col(key)), order, values).join(stored, KEY, "left_anti")
     base = max_id(target, id_column) if start is None else start
     numbered = ranked(first, order, id_column, base)
     out = []
@@ -137,6 +137,15 @@ SEED_AIRPORTS = (
 )
 
 
+# What a seed row has where its caller states nothing.
+AIRLINE_DEFAULTS = dict(airline_name="Unknown Airline", iata_code="UNK", icao_code="UNK", country="Unknown",
+                        headquarters="Unknown", founded_year=2000)
+AIRCRAFT_TYPE_DEFAULTS = dict(model_name="Unknown Model", manufacturer="Unknown Manufacturer", capacity=0,
+                              max_range_km=0, cruise_speed_kmh=0, length_m=0, wingspan_m=0, height_m=0, mtow_kg=0,
+                              engine_count=0, engine_type="Unknown")
+AIRPORT_DEFAULTS = dict(airport_name="Unknown Airport", city="Unknown", country="Unknown")
+
+
 def _decimal(value) -> Decimal:
     """Round half up to two places; the column type rejects anything of 10,000 or more."""
     d = Decimal(str(value)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
@@ -159,17 +168,26 @@ def _add_absent(table: DataFrame, seeds: DataFrame, key: str) -> DataFrame:
     return table.unionByName(seeds.join(stored, key, "left_anti"))
 
 
-def seed_airlines(airlines: DataFrame, now: dt.datetime) -> DataFrame:
-    """The airlines table with the seed airline added when its id is absent."""
-    return _add_absent(airlines, _seed_frame(airlines, [SEED_AIRLINE], now), "airline_id")
+def seed_airlines(airlines: DataFrame, now: dt.datetime, seeds: tuple[dict, ...] = (SEED_AIRLINE,)) -> DataFrame:
+    """The airlines table with each seed added when its ``airline_id`` is absent.
+
+    A seed is a dict with the id; attributes that it does not state take ``AIRLINE_DEFAULTS``.
+    """
+    rows = [AIRLINE_DEFAULTS | seed for seed in seeds]
+    return _add_absent(airlines, _seed_frame(airlines, rows, now), "airline_id")
+
 
+def seed_aircraft_types(aircraft_types: DataFrame, now: dt.datetime,
+                        seeds: tuple[dict, ...] = (SEED_AIRCRAFT_TYPE,)) -> DataFrame:
+    """The aircraft types table with each seed added when its ``aircraft_type_id`` is absent.
 
-def seed_aircraft_types(aircraft_types: DataFrame, now: dt.datetime) -> DataFrame:
-    """The aircraft types table with the seed type added when its id is absent."""
-    row = dict(SEED_AIRCRAFT_TYPE)
-    for c in AIRCRAFT_TYPES.decimals:
-        row[c] = _decimal(row[c])
-    return _add_absent(aircraft_types, _seed_frame(aircraft_types, [row], now), "aircraft_type_id")
+    Attributes that a seed does not state take ``AIRCRAFT_TYPE_DEFAULTS``;
+    measures are rounded to two places, and one of 10,000 or more is an error.
+    """
+    rows = [AIRCRAFT_TYPE_DEFAULTS | seed for seed in seeds]
+    for row in rows:
+        row.update({c: _decimal(row[c]) for c in AIRCRAFT_TYPES.decimals})
+    return _add_absent(aircraft_types, _seed_frame(aircraft_types, rows, now), "aircraft_type_id")
 
 
 def seed_aircrafts(aircrafts: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
@@ -191,9 +209,11 @@ def seed_aircrafts(aircrafts: DataFrame, now: dt.datetime) -> tuple[DataFrame, D
     return aircrafts.unionByName(added), clashes
 
 
-def seed_airports(airports: DataFrame, now: dt.datetime) -> DataFrame:
-    """The airports table with the two seed airports added when their ids are absent."""
-    rows = [dict(airport_id=s["airport_id"], airport_name=s["airport_name"], iata_code=s["code"],
-                 icao_code=s["code"].ljust(4), city=s["city"], country=s["country"])
-            for s in SEED_AIRPORTS]
+def seed_airports(airports: DataFrame, now: dt.datetime, seeds: tuple[dict, ...] = SEED_AIRPORTS) -> DataFrame:
+    """The airports table with each seed added when its ``airport_id`` is absent.
+
+    A seed has the id and a ``code``, which fills both code columns; what else
+    it does not state takes ``AIRPORT_DEFAULTS``.
+    """
+    rows = [AIRPORT_DEFAULTS | seed | dict(iata_code=seed["code"], icao_code=seed["code"].ljust(4)) for seed in seeds]
     return _add_absent(airports, _seed_frame(airports, rows, now), "airport_id")

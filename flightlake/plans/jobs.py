@@ -25,10 +25,15 @@ from flightlake.plans.feed_load import FLIGHT_OUTPUT, plan_feed_load, rejection_
 from flightlake.operators import lookups as L
 from flightlake.operators import validate as V
 from flightlake.plans.feed_load import write_feed_load
+from flightlake.plans.flight_mart import write_flight_mart
+from flightlake.plans.history_repair import missing_entries
+from flightlake.plans.punctuality import punctuality
 from flightlake.plans.status import plan_status_updates
+from flightlake.plans.timetable import dated_flights, entries_set_aside
 from flightlake.plans.validated_load import plan_validated_load
 from flightlake.operators.changes import history_columns, update_with_timestamp
 from flightlake.session import as_instant, new_run_dir
+from flightlake.sources.catalog import create_tables, first_load
 from flightlake.sources.zone import clustered_write, read_parquet
 from flightlake.spec import AIRCRAFT_TYPES, AIRCRAFTS, AIRLINES, AIRPORTS, FLIGHTS, OPERATIONAL
 from flightlake.store import StoredTable
@@ -367,6 +372,41 @@ def status_changes(spark: SparkSession, folder: str, now=None, out: str | None =
     return table.read()
 
 
+def status_log_repaired(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
+    """Appends the entries that the status log lacks and returns them."""
+    missing = missing_entries(read_table(spark, folder, "flights"), read_table(spark, folder, "flight_status_history"),
+                              as_instant(now))
+    return _appended(spark, folder, "flight_status_history", missing, out or new_run_dir(spark, label="status-repair"))
+
+
+# Reports and marts.
+
+def flight_mart(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every flight with its airline, airports and aircraft spelled out, written by departure date and read back."""
+    return write_flight_mart(_feed_tables(spark, folder), out or f"{new_run_dir(spark, label='mart')}/flight_mart")
+
+
+def flights_of_timetable(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The timetable's dated flights; entries that cannot be used go to the table ``timetable_set_aside``."""
+    schedules = read_table(spark, folder, "flight_schedules")
+    aside = StoredTable(spark, "timetable_set_aside", out or new_run_dir(spark, label="timetable"))
+    aside.append(entries_set_aside(schedules), 0)
+    return dated_flights(schedules, read_table(spark, folder, "flights"))
+
+
+def punctuality_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly flights, cancellations and delays of each airline at each departure airport."""
+    return punctuality(read_table(spark, folder, "flights"))
+
+
+def operational_namespace(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
+    """Creates the seven tables in a namespace of the catalog (by default one of a new name) and loads them."""
+    location = new_run_dir(spark, label="namespace")
+    namespace = namespace or location.rpartition("/")[2].replace("-", "_")
+    create_tables(spark, namespace, location)
+    return first_load(spark, namespace, _operational(spark, folder))
+
+
 # Feed loads that write.
 
 def _stored_tables(spark: SparkSession, folder: str, root: str) -> dict[str, StoredTable]:

@@ -3,8 +3,10 @@
 A payload body is good when it is a JSON array whose every element is an
 object; ``[]`` is good and yields nothing.  Each element becomes a
 ``map<string,string>`` so that an absent key (no map entry) and a JSON null
-(a null value) stay apart; numbers keep their JSON text and nested arrays or
-objects come back as JSON text.  Any other body is bad and is set aside whole.
+(a null value) stay apart; numbers keep their JSON text (``1.50`` and ``1e3``
+too) and nested arrays or objects come back as JSON text.  Of a key that an
+object repeats the last value counts.  Any other body, one with ``NaN``
+included, is bad and is set aside whole.
 
 Feed order is ``landed_at``, then ``payload_id``, then the place in the array.
 """
@@ -18,6 +20,35 @@ RECORDS_TYPE = "array<map<string,string>>"
 JSON_BLANKS = " \t\r\n"
 FEED_ORDER = ("landed_at", "payload_id", "pos")
 
+#: Stands before a number that was put in quotes, so that the parser leaves its text alone.
+_MARK = "\x01\x02#"
+_MARK_IN_JSON = "\\u0001\\u0002#"
+_BLANKS = "[ \t\r\n]*"
+_NUMBER_VALUE = f'"{_BLANKS}:{_BLANKS}-?[0-9]'
+_STRING_OR_NUMBER = (r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<![\w.+-])'
+                     r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*[,\]}])')
+
+
+def _quote_numbers(body: Column) -> Column:
+    """The same JSON with marked strings in place of numbers; bodies without number values stay as they are."""
+    # Every string comes out with an empty pair of marks behind it, every number between the two.
+    marked = F.regexp_replace(body, _STRING_OR_NUMBER, "$1\x01$2\x02")
+    quoted = F.replace(F.replace(F.replace(marked, F.lit("\x01\x02"), F.lit("")),
+                                 F.lit("\x01"), F.lit('"' + _MARK_IN_JSON)), F.lit("\x02"), F.lit('"'))
+    # A body that holds the marks itself is no JSON; the parser rejects it.
+    return F.when(body.rlike(_NUMBER_VALUE) & ~body.rlike("[\x01\x02]"), quoted).otherwise(body)
+
+
+def _plain_record(record: Column) -> Column:
+    """A parsed record with the text of its numbers, and of repeated keys the last one."""
+    keys = F.map_keys(record)
+    last = F.map_from_entries(F.filter(F.map_entries(record), lambda e, at: ~F.array_contains(
+        F.slice(keys, at + 2, F.size(keys)), e["key"])))
+    single = F.when(F.size(F.array_distinct(keys)) == F.size(keys), record).otherwise(last)
+    return F.transform_values(single, lambda _, value: F.when(
+        value.startswith(_MARK), F.substring(value, len(_MARK) + 1, 1 << 30)).when(
+        value.contains(_MARK_IN_JSON), F.regexp_replace(value, r'"\\u0001\\u0002#([^"]*)"', "$1")).otherwise(value))
+
 
 def parsed_body(body: Column) -> Column:
     """The records of a body that is one JSON array, else null.
@@ -27,8 +58,9 @@ def parsed_body(body: Column) -> Column:
     hash of the body, is found right after it.
     """
     mark = F.xxhash64(body).cast("string")
-    both = F.concat(F.lit("["), body, F.lit(',[{"body":"'), mark, F.lit('"}]]'))
-    parsed = F.from_json(both, f"array<{RECORDS_TYPE}>", {"allowSingleQuotes": "false"})
+    both = F.concat(F.lit("["), _quote_numbers(body), F.lit(',[{"body":"'), mark, F.lit('"}]]'))
+    parsed = F.from_json(both, f"array<{RECORDS_TYPE}>", {
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # An array of one element gives the parsed value a name, so that the body is parsed once.
     return F.get(F.transform(F.array(parsed), lambda p: F.when(
         (F.size(p) == 2) & (F.get(F.get(p, F.lit(1)), F.lit(0))["body"] == mark), F.get(p, F.lit(0)))), F.lit(0))
@@ -101,7 +133,8 @@ def scan_payloads(payloads: DataFrame, on_bad: str = "skip") -> DataFrame:
             F.when(F.col("good"), F.col("records")).otherwise(F.raise_error(
                 F.concat(F.lit("bad feed payload "), F.col("payload_id").cast("string")))))
     return classified.select("landed_at", "payload_id", "good",
-                             F.posexplode_outer("records").alias("pos", "record"))
+                             F.posexplode_outer("records").alias("pos", "record")).withColumn(
+        "record", _plain_record(F.col("record")))
 
 
 def scan_records(payloads: DataFrame, on_bad: str = "skip") -> DataFrame:
