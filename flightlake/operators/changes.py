@@ -76,16 +76,16 @@ def status_steps(flights: DataFrame, updates: DataFrame, order: str = "seq",
     spark = updates.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = flights.select("flight_id", F.col("status").alias("_stored")).dropDuplicates(["flight_id"])
-    joined = updates.join(stored, "flight_id")
     lo, hi = updates.agg(F.min(order), F.max(order)).first()
     width = max(1, -(-((hi or 0) - (lo or 0) + 1) // n))
-    sliced = joined.withColumn("_slice", F.floor((F.col(order) - F.lit(lo or 0)) / F.lit(width)))
+    sliced = updates.withColumn("_slice", F.floor((F.col(order) - F.lit(lo or 0)) / F.lit(width)))
 
     per_slice = (sliced.groupBy("flight_id", "_slice")
                  .agg(F.max_by("status", order).alias("_last")))
     slices = Window.partitionBy("flight_id").orderBy("_slice")
-    carried = per_slice.select(
-        "flight_id", "_slice",
+    # Only one row per flight and slice meets the flights, so a flight with many updates is no hot key.
+    carried = per_slice.join(stored, "flight_id").select(
+        "flight_id", "_slice", "_stored",
         (F.row_number().over(slices) == 1).alias("_first_slice"),
         F.lag("_last").over(slices).alias("_carry"))
 

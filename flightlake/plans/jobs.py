@@ -38,7 +38,7 @@ from flightlake.sources.zone import clustered_write, read_parquet
 from flightlake.spec import AIRCRAFT_TYPES, AIRCRAFTS, AIRLINES, AIRPORTS, FLIGHTS, OPERATIONAL
 from flightlake.store import StoredTable
 from flightlake.tables import table_path
-from flightlake.sources.feed import FEED_ORDER, scan_records
+from flightlake.sources.feed import FEED_ORDER, classify_payloads, scan_records, spread
 from flightlake.tables import read_table
 
 FEED_TABLES = ("airlines", "airports", "aircraft_types", "aircrafts", "flights")
@@ -58,8 +58,10 @@ def _normalized(spark: SparkSession, folder: str, now: dt.datetime) -> DataFrame
     return normalize_records(scan_records(_payloads(spark, folder)), now)
 
 
-def feed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of every good payload: payload_id, pos, record."""
+def feed_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One row per record of every good payload; the ids of the others go to the table ``rejected_payloads``."""
+    rejected = classify_payloads(spread(_payloads(spark, folder))).where("not good").select("payload_id")
+    StoredTable(spark, "rejected_payloads", out or new_run_dir(spark, label="feed-scan")).append(rejected, 0)
     return scan_records(_payloads(spark, folder)).select("payload_id", "pos", "record")
 
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlake.operators.changes import (STATUS_REMARK, distinct_updates, history_columns, status_change_log,
-                                          status_changed, status_steps)
+                                          status_changed, status_steps, update_with_timestamp)
 from flightlake.operators.sequence import max_id
 from flightlake.session import cut_lineage
-from flightlake.spec import STATUS_UPDATES_SCHEMA
+from flightlake.spec import FLIGHTS, STATUS_UPDATES_SCHEMA
 from flightlake.store import StoredTable
 
 UPDATE_COLUMNS = ["flight_id", "seq", "status", "status_time"]
@@ -62,6 +62,16 @@ def status_summary(flights: DataFrame, tables: dict[str, StoredTable]) -> DataFr
         F.count_if(status_changed()).cast("int").alias("changes"))
 
 
+def write_flights(flights: DataFrame, tables: dict[str, StoredTable], target: str, now: dt.datetime) -> DataFrame:
+    """Writes the flights with their latest status to ``target``, a new location, and reads them back.
+
+    Every flight with an update takes ``now`` as its ``updated_at``; the others stay as they were.
+    """
+    updated = update_with_timestamp(flights, FLIGHTS, tables["status_steps"].read(), ["status"], now)
+    updated.write.parquet(target)
+    return flights.sparkSession.read.parquet(target)
+
+
 def start_status_stream(spark: SparkSession, source: str, flights: DataFrame, tables: dict[str, StoredTable],
                         checkpoint: str, now: dt.datetime, files_per_batch: int = 1,
                         source_format: str = "parquet", available_now: bool = True) -> StreamingQuery:

@@ -21,8 +21,11 @@ def inputs(spark, folder):
                 records=records, bad=bad)
 
 
-def test_scan_matches_json_parser(spark, folder, inputs):
-    got = {(r.payload_id, r.pos): dict(r.record) for r in jobs.feed_records(spark, folder).collect()}
+def test_scan_matches_json_parser(spark, folder, inputs, tmp_path):
+    out = str(tmp_path / "scan")
+    got = {(r.payload_id, r.pos): dict(r.record) for r in jobs.feed_records(spark, folder, out=out).collect()}
+    rejected = StoredTable(spark, "rejected_payloads", out).read()
+    assert sorted(r.payload_id for r in rejected.collect()) == sorted(inputs["bad"])
     want = {(pid, pos): rec for pid, pos, _l, rec in inputs["records"]}
     assert got.keys() == want.keys()
     mismatched = [k for k in want if got[k] != want[k]]

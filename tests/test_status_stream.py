@@ -7,7 +7,7 @@ import random
 
 from flightlake.plans.status import plan_status_updates
 from flightlake.spec import STATUS_UPDATES_SCHEMA
-from flightlake.streaming.status import apply_status_batch, status_summary, status_tables
+from flightlake.streaming.status import apply_status_batch, status_summary, status_tables, write_flights
 from tests.conftest import data_dir, rows_of_spark
 
 NOW = dt.datetime(2024, 5, 1)
@@ -36,6 +36,11 @@ def test_late_updates_count_by_their_place(spark, tmp_path):
     history = spark.read.parquet(base)
     whole = plan_status_updates(flights, history, updates(rows), NOW)
     assert rows_of_spark(status_summary(flights, tables)) == rows_of_spark(whole.summary)
+    stored = spark.read.parquet(f"{data_dir('sf0.001')}/flights.parquet")
+    flown = write_flights(stored, tables, str(tmp_path / "flights"), NOW)
+    # The stream never saw flight 7 among its flights.
+    want = plan_status_updates(stored, history, updates([r for r in rows if r["flight_id"] < 7]), NOW).flights
+    assert rows_of_spark(flown) == rows_of_spark(want)
     logged = tables["flight_status_history"].read().join(history.select("status_history_id"), "status_history_id", "left_anti")
     changes = ["flight_id", "status", "status_time"]
     found = rows_of_spark(logged.select(*changes))
