@@ -9,51 +9,19 @@ similarity: the sum of the lesser counts over the sum of the greater ones.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from math import exp
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.operators.sequence import ranked
 from flightlake.session import cut_lineage
 
-SAMPLES = 48
-
-#: Steps into which the gamma distribution is divided, and its outermost step again: a step is 8 bits of a hash.
-GAMMA_STEPS, _STEP_BITS = 256, 8
+#: The share of samples that agree has a standard error of at most 0.056.
+SAMPLES = 80
 
 #: Hexadecimal digits of one sample in a fingerprint; unequal samples look equal once in 65,536 cases.
 _DIGITS = 4
 
 
-def gamma_quantiles(least: float = 0.0, most: float = 1.0, steps: int = GAMMA_STEPS) -> list[float]:
-    """Quantiles of the gamma distribution with shape 2 and scale 1, one from the middle of each equal step of shares."""
-    found, x = [], 0.001
-    for step in range(steps):
-        share = least + (step + 0.5) * (most - least) / steps
-        for _ in range(100):  # Newton's method on the distribution function
-            move = (1 - (1 + x) * exp(-x) - share) / (x * exp(-x))
-            x = min(max(x - move, x / 2), x + 1)
-            if abs(move) < 1e-12:
-                break
-        found.append(x)
-    return found
-
-
-def _drawn(bits: Column, first_bit: int, end: int, values: Column) -> Column:
-    """A value chosen by 8 bits of a hash; if that is step ``end``, where values differ most, by 8 more bits.
-
-    ``values`` has those of all steps first and then those within step ``end``.
-    """
-    def step(at: int) -> Column:
-        return F.shiftright(bits, at).bitwiseAND(F.lit(GAMMA_STEPS - 1)).cast("int")
-
-    return F.get(values, F.when(step(first_bit) == end, step(first_bit + _STEP_BITS) + GAMMA_STEPS).otherwise(
-        step(first_bit)))
-
-
 def word_counts(text: Column) -> Column:
     """An array of (``word`` hash, ``count``) for the distinct words of a text; words have no ASCII white space."""
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
@@ -75,22 +43,24 @@ def word_counts(text: Column) -> Column:
     return F.get(F.transform(both, counted), F.lit(0))
 
 
-def _sampler() -> Callable[[Column, Column, int], Column]:
-    """A function that gives the value of one word for one sample, from its hash and the logarithm of its count."""
-    last, width = GAMMA_STEPS - 1, 1 / GAMMA_STEPS
-    middle = gamma_quantiles()
-    # An array of numpy goes into the plan as one literal.  It is there once for each sample, so it is kept short.
-    rates = F.lit(np.array(middle + gamma_quantiles(1 - width, 1)).round(5))
-    heights = F.lit(np.log(middle + gamma_quantiles(0, width)).round(5))
+def _uniform(bits: Column, first: int, width: int) -> Column:
+    """A number between 0 and 1, never either, from ``width`` bits of a hash."""
+    part = F.shiftrightunsigned(bits, first).bitwiseAND(F.lit((1 << width) - 1))
+    return (part + F.lit(0.5)) * F.lit(2.0 ** -width)
 
-    def value(word: Column, log_count: Column, number: int) -> Column:
-        bits = F.xxhash64(word, F.lit(number))
-        rate = _drawn(bits, 0, last, rates)
-        shift = F.shiftrightunsigned(bits, 32) * F.lit(2.0 ** -32)
-        # The count matters only through the step of the rate that it reaches.
-        return _drawn(bits, 16, 0, heights) - rate * (F.floor(log_count / rate + shift) - shift + 1)
 
-    return value
+def sampled_value(word: Column, log_count: Column, number: int) -> Column:
+    """The value of one word for one sample, from its hash and the logarithm of its count.
+
+    ``-ln(u * v)`` of two uniform draws is a gamma variate of shape 2, so one
+    hash of 64 bits gives both gamma variates and the uniform one.
+    """
+    bits = F.xxhash64(word, F.lit(number))
+    rate = -F.ln(_uniform(bits, 0, 10) * _uniform(bits, 10, 10))
+    height = F.ln(-F.ln(_uniform(bits, 20, 16) * _uniform(bits, 36, 16)))
+    shift = _uniform(bits, 52, 12)
+    # The count matters only through the step of the rate that it reaches.
+    return height - rate * (F.floor(log_count / rate + shift) - shift + 1)
 
 
 def fingerprint_texts(texts: DataFrame, text: str = "text", samples: int = SAMPLES) -> DataFrame:
@@ -102,11 +72,10 @@ def fingerprint_texts(texts: DataFrame, text: str = "text", samples: int = SAMPL
     is partitioned by some of the key, nothing is shuffled.
     """
     key = [name for name in texts.columns if name != text]
-    value = _sampler()
     words = texts.select(*key, F.explode_outer(word_counts(F.col(text))).alias("_term")).select(
         *key, F.col("_term.word").alias("_word"), F.ln(F.col("_term.count")).alias("_log_count"))
     least = words.groupBy(*key).agg(*[
-        F.min(value(F.col("_word"), F.col("_log_count"), i)).alias(f"_{i}") for i in range(samples)])
+        F.min(sampled_value(F.col("_word"), F.col("_log_count"), i)).alias(f"_{i}") for i in range(samples)])
     digits = [F.when(F.col(f"_{i}").isNull(), "0" * _DIGITS).otherwise(
         F.right(F.hex(F.xxhash64(f"_{i}").bitwiseOR(F.lit(1 << 62))), F.lit(_DIGITS))) for i in range(samples)]
     return least.select(*key, F.lower(F.concat(*digits)).alias("fingerprint"))
