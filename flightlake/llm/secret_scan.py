@@ -68,6 +68,10 @@ RULES: tuple[tuple[str, tuple[str, ...], re.Pattern, Callable[[re.Match], bool]]
 )
 
 
+#: What a signed token's parts are made of.  If a match fails at one place of such a run, it fails at all later ones.
+_PART = re.compile(r"[\w-]*", re.ASCII)
+
+
 @lru_cache(1)
 def _keywords() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
@@ -95,6 +99,8 @@ def secret_spans(text: str, long_hex: bool = True) -> list[tuple[int, int, str]]
                 until[number] = match.end()
                 if passes(match):
                     spans.append((start, match.end(), kind))
+            elif kind == "signed":
+                until[number] = _PART.match(text, start).end()
     if long_hex:
         spans += [(*match.span(), "hex") for match in _LONG_HEX.finditer(text)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))

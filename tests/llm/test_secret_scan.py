@@ -4,8 +4,11 @@ import base64
 import json
 import random
 import re
+import time
 import zlib
 
+import pytest
+
 from flightlake.llm import secret_scan as S
 from tests.conftest import data_dir
 
@@ -67,3 +70,12 @@ def test_private_keys_with_escaped_breaks_and_header_lines():
         assert S.masked(key, S.secret_spans(key)) == f'"{S.MASK}"'
     for text in (f"{begin} ... {end}", f"{begin}\nTWFkZSB1cA", f"{begin}\n(your key)\n{end}"):
         assert S.secret_spans(text) == []
+
+
+@pytest.mark.parametrize("text", ["eyJ" * 350_000, "eyJa." * 200_000, "eyJa.eyJb" * 110_000, "token" * 200_000,
+                                  "password = " * 90_000, "-----BEGIN PRIVATE KEY-----\nA" * 35_000, "AKIA" * 250_000])
+def test_a_megabyte_of_near_misses_takes_seconds(text):
+    # Made up: beginnings of secrets without an end.
+    start = time.perf_counter()
+    S.secret_spans(text)
+    assert time.perf_counter() - start < 10
