@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -17,7 +18,10 @@ _KEY = r"""(=[^\s/>=]*+|[^\s/>=]++)"""
 _VALUE = r"""(?:\s*+=\s*+("[^"]*"|'[^']*'|[^\s>]*+))?+"""
 _ATTRIBUTE = re.compile(_KEY + _VALUE)
 
-#: A comment, another declaration, or a tag with its attributes; a sign that opens neither is text.
+#: Where markup can start: a comment, another declaration, or a tag.  A sign that opens neither is text.
+_START = re.compile(r"<(?:[!?]|/?[a-zA-Z])")
+
+#: A comment, another declaration, or a tag with its attributes.
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|" + _KEY + _VALUE + ")*+)>", re.DOTALL)
 _NAME = re.compile(r"[a-z]+")
 
@@ -71,18 +75,18 @@ def _frame(name: str, attributes: str, in_main: bool) -> str | None:
     return found
 
 
-def _place_in(name: str, attributes: str, place: str, stack: list[tuple[str, str]]) -> str:
-    """Where the content of a new element lies, from the place it stands in and the elements open around it."""
+def _place_in(name: str, attributes: str, place: str, opened: Counter) -> str:
+    """Where the content of a new element lies, from the place it stands in and how many elements of each name are open."""
     if place == FRAME:
         return FRAME
     frame = _frame(name, attributes, place == MAIN)
     if name in ("article", "main") and frame != FRAME:
         return MAIN
     if frame == _AROUND:
-        outer = {open_name for open_name, _ in stack}
-        if name == "form" and outer <= {"html", "body"} and not _frame("div", attributes, False):
+        outer = opened.total() - opened["html"] - opened["body"]
+        if name == "form" and not outer and not _frame("div", attributes, False):
             return OPEN  # it may hold the whole page
-        return FRAME if "article" in outer else _AROUND
+        return FRAME if opened["article"] else _AROUND
     return frame or place
 
 
@@ -90,9 +94,11 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
     """(place, text) of each block with text, in page order.
 
     Character references are decoded and each run of white space is one
-    space.  Missing end tags, stray ones and a page that ends early do no harm.
+    space.  Missing end tags, stray ones and a page that ends early do no harm;
+    from a tag that is never closed on, all is text.
     """
     stack: list[tuple[str, str]] = []  # open elements with the place of what they hold
+    opened = Counter()  # how many of them have each name
     place, waiting, at = OPEN, [], 0
 
     def finished() -> str:
@@ -100,7 +106,10 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
         waiting.clear()
         return text
 
-    while found := _TAG.search(html, at):
+    while start := _START.search(html, at):
+        found = _TAG.match(html, start.start())
+        if not found:
+            break
         if found.start() > at:
             waiting.append(html[at:found.start()])
         at = found.end()
@@ -111,24 +120,26 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
             if name == "br":
                 waiting.append(" ")
             # Only an inline element that is no main text, and what it may hold of its own kind, is kept track of.
-            followed = any(name == open_name for open_name, _ in stack)
+            followed = opened[name] > 0
             if name in EMPTY or not followed and (found[1] or not _frame(name, found[3], place == MAIN)):
                 continue
         if text := finished():
             yield FRAME if place == _AROUND else place, text
         if found[1]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
+            while opened[name]:
+                closed = stack.pop()[0]
+                opened[closed] -= 1
+                if closed == name:
                     break
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>?", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif name not in EMPTY:
             if stack and stack[-1][0] in _CLOSED_BY.get(name, ()):
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
                 place = stack[-1][1] if stack else OPEN
-            stack.append((name, _place_in(name, found[3], place, stack)))
+            stack.append((name, _place_in(name, found[3], place, opened)))
+            opened[name] += 1
         place = stack[-1][1] if stack else OPEN
     waiting.append(html[at:])
     if text := finished():

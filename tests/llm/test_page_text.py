@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pytest
 
 from flightlake.llm import page_text as P
 from flightlake.llm.page_blocks import blocks
@@ -41,6 +44,15 @@ def test_stray_quotes_in_tags():
     assert list(blocks("""<p id=Joe's class="ad">buy</p><p data-a="x"" class='ad'>buy</p>""")) == [("frame", "buy")] * 2
 
 
+@pytest.mark.parametrize("page", [
+    "<a " * 350_000, "<div>" * 100_000 + "</p>" * 125_000, "<span class=ad>" * 70_000, "<form>" * 170_000,
+    "<p><form><i>" * 90_000, '<a x=">" ' * 110_000, "<!" * 500_000, "< " * 500_000, "</div>" * 170_000])
+def test_a_megabyte_of_bad_markup_takes_seconds(page):
+    start = time.perf_counter()
+    list(blocks(f"<p>before</p>{page}"))
+    assert time.perf_counter() - start < 10
+
+
 def test_suffix_ranks_follow_the_words():
     draw = np.random.default_rng(1)
     words, bounds = draw.integers(1, 4, 300).astype(np.uint64), np.array([0, 0, 120, 121, 300])
