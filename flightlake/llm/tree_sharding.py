@@ -2,9 +2,12 @@
 
 Equal texts are one point of the tree, with the bytes of all their rows.  Each
 node is cut across its widest dimension at the point that divides its bytes
-as the numbers of shards on both sides demand.  Histograms of bounded size,
+as the room in the shards on both sides demands.  Histograms of bounded size,
 refined around the cut, find these weighted medians for all nodes of a level
 at once; no points ever leave the executors.
+
+Large groups of equal texts are placed first, whole, each in the shard with
+the most room, and the tree fills up what they leave.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.operators.sequence import ranked
-from flightlake.session import cut_lineage
+from flightlake.session import cut_lineage, literal_rows
 
 #: Bytes that each row takes besides its text.
 ROW_BYTES = 16
@@ -22,8 +25,8 @@ ROW_BYTES = 16
 #: Each pass over a level tells this many bits of the cut.
 BITS = 12
 
-#: A group of equal texts is split once it holds more than this share of a shard.
-LARGEST_GROUP = 0.1
+#: A group of equal texts with more than this share of a shard is placed before the tree is built.
+LARGE_GROUP = 0.1
 
 _KEY_BITS = 48
 
@@ -34,8 +37,22 @@ def _key(part: Column, tie: Column) -> Column:
     return F.shiftleft(value, 24).bitwiseOR(tie.bitwiseAND(F.lit((1 << 24) - 1)))
 
 
-def _cuts(points: DataFrame, nodes: dict[int, tuple[int, int]], dimensions: list[str]) -> dict[int, tuple[str, int]]:
-    """For each node with (first shard, shards): the dimension that it is cut on and the first key of its right side."""
+def _place_large(groups: list[tuple[int, int, int]], shards: int, share: float) -> tuple[list[tuple[int, int, int]], np.ndarray]:
+    """(text hash, part, shard) of each group (text hash, part, bytes), and the bytes that each shard has left."""
+    room, placed = np.full(shards, share), []
+    for text, part, size in sorted(groups, key=lambda g: (-g[2], g)):
+        shard = int(room.argmax())
+        placed.append((text, part, shard))
+        room[shard] -= size
+    return placed, np.maximum(room, 0)
+
+
+def _cuts(points: DataFrame, nodes: dict[int, tuple[int, int]], dimensions: list[str],
+          room: np.ndarray) -> dict[int, tuple[str, int]]:
+    """For each node with (first shard, shards): the dimension that it is cut on and the first key of its right side.
+
+    ``room`` has the bytes that each shard may take.
+    """
     spread = points.groupBy("node").agg(
         F.sum("bytes").alias("bytes"), *[F.min(d).alias(f"least_{d}") for d in dimensions],
         *[F.max(d).alias(f"most_{d}") for d in dimensions]).toPandas().set_index("node")
@@ -43,7 +60,9 @@ def _cuts(points: DataFrame, nodes: dict[int, tuple[int, int]], dimensions: list
     for node, row in spread.iterrows():
         if node in nodes:
             chosen[node] = max(dimensions, key=lambda d: row[f"most_{d}"] - row[f"least_{d}"])
-            wanted[node] = float(row["bytes"]) * (nodes[node][1] // 2) / nodes[node][1]
+            first, count = nodes[node]
+            left, both = room[first:first + count // 2].sum(), room[first:first + count].sum()
+            wanted[node] = float(row["bytes"]) * (left / both if both else 0.5)
             found[node] = 0
     if not chosen:
         return {}
@@ -73,8 +92,8 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
 
     ``size`` is the UTF-8 length of the text, 0 for null, plus 16.  Shards
     get nearly equal sums of it.  Rows with equal texts stay together unless
-    they hold more than a tenth of a shard; larger groups are dealt out in
-    parts.  Metadata beyond ``doc_id``, ``source`` and ``lang`` is not read,
+    they hold more than a whole shard; only then are they dealt out in parts,
+    as few as fit.  Metadata beyond ``doc_id``, ``source`` and ``lang`` is not read,
     and each of these may be missing or null.  With fewer texts than shards
     some shards stay empty.
     """
@@ -88,31 +107,37 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
         F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
         name("source").alias("source"), name("lang").alias("lang")))
     total = rows.agg(F.sum("size")).first()[0] or 0
-    groups = rows.groupBy("text_hash").agg(F.sum("size").alias("group_bytes"))
-    parts = F.greatest(F.ceil(F.col("group_bytes") / max(total / shards * LARGEST_GROUP, 1)), F.lit(1))
-    large = groups.withColumn("parts", parts).where("parts > 1").select("text_hash", "parts")
-    # Groups above a share of a shard are few: at most ten for each shard.
-    rows = rows.join(F.broadcast(large), "text_hash", "left").withColumn(
-        "part", F.coalesce(F.pmod(F.xxhash64("doc_id"), "parts"), F.lit(0)).cast("int")).drop("parts")
+    share = max(total / shards, 1.0)
+    # Groups above a tenth of a shard are few: at most ten for each shard.
+    large = rows.groupBy("text_hash").agg(F.sum("size").alias("group_bytes")).where(
+        F.col("group_bytes") > share * LARGE_GROUP).select(
+        "text_hash", F.ceil(F.col("group_bytes") / share).alias("parts"))
+    rows = cut_lineage(rows.join(F.broadcast(large), "text_hash", "left").withColumn(
+        "part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int")).drop("parts"))
+    first, room = _place_large([tuple(r) for r in rows.where("part is not null").groupBy("text_hash", "part").agg(
+        F.sum("size")).collect()], shards, share)
+    fixed = rows.join(F.broadcast(literal_rows(rows.sparkSession, first, "text_hash long, part int, shard int")),
+                      ["text_hash", "part"])
+    rows = rows.where("part is null").drop("part")
     span = rows.agg(F.min("doc_id"), F.max("doc_id"), F.max("size")).first()
     low, high, longest = (float(x or 0) for x in span)
 
     def spot(column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(1 << 20)) / (1 << 20)
 
-    tie = F.xxhash64("text_hash", "part")
+    tie = F.xxhash64("text_hash")
     points = cut_lineage(
-        rows.groupBy("text_hash", "part").agg(
+        rows.groupBy("text_hash").agg(
             F.sum("size").alias("bytes"), F.min("doc_id").alias("first_id"), F.max("size").alias("size"),
             F.min("source").alias("source"), F.min("lang").alias("lang"))
-        .select("text_hash", "part", "bytes",
+        .select("text_hash", "bytes",
                 _key((F.coalesce("first_id", F.lit(0)) - low) / max(high - low, 1.0), tie).alias("by_id"),
                 _key(F.log2("size") / np.log2(max(longest, 2.0)), tie).alias("by_size"),
                 _key(spot("source"), tie).alias("by_source"), _key(spot("lang"), tie).alias("by_lang"),
                 F.lit(0).alias("node")))
     nodes = {0: (0, shards)}
     while open_nodes := {n: x for n, x in nodes.items() if x[1] > 1}:
-        cuts = _cuts(points, open_nodes, ["by_id", "by_size", "by_source", "by_lang"])
+        cuts = _cuts(points, open_nodes, ["by_id", "by_size", "by_source", "by_lang"], room)
         after = {n: x for n, x in nodes.items() if x[1] == 1}
         chain = None
         for node, (first, count) in open_nodes.items():
@@ -128,8 +153,9 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
         # Each level names the one before many times over, so it is written out.
         points = cut_lineage(points.withColumn("node", chain.otherwise(F.col("node"))))
     shard_of = F.create_map(*[F.lit(x) for n, (first, _) in nodes.items() for x in (n, first)])
-    placed = rows.join(points.select("text_hash", "part", F.element_at(shard_of, F.col("node")).alias("shard")),
-                       ["text_hash", "part"]).select("doc_id", "size", "text_crc32", "shard")
+    columns = ["doc_id", "size", "text_crc32", "shard"]
+    placed = rows.join(points.select("text_hash", F.element_at(shard_of, F.col("node")).alias("shard")), "text_hash"
+                       ).select(*columns).union(fixed.select(*columns))
     numbered = cut_lineage(ranked(placed, ["shard", "doc_id", "text_crc32"], "_rank", start=-1))
     first = {r["shard"]: r["first"] for r in numbered.groupBy("shard").agg(F.min("_rank").alias("first")).collect()}
     if not first:
