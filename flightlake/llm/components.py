@@ -11,7 +11,8 @@ from flightlake.session import cut_lineage
 def _towards_least(edges: DataFrame, larger: bool) -> DataFrame:
     """Link the neighbours of each node on one side of it to the least node around it."""
     pairs = edges if not larger else edges.union(edges.select("b", "a"))
-    least = pairs.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    # Stored first: Spark splits the many edges of one node only if no aggregation feeds the join directly.
+    least = cut_lineage(pairs.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least")))
     moved = pairs.join(least, "a")
     if larger:
         return moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -116,7 +116,8 @@ def regions(classes: DataFrame) -> DataFrame:
     found = None
     for depth in range(LEAST_DEPTH, MOST_DEPTH + 1):
         rows = rest.withColumn("region", F.xxhash64(F.substring("order", 1, 1 + 2 * depth), F.lit(depth)))
-        sizes = rows.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
+        # Stored first, so that Spark can split a crowded region in the join.
+        sizes = cut_lineage(rows.groupBy("region").agg(F.count("*").alias("size")).where("size > 1"))
         rows = cut_lineage(rows.join(sizes, "region"))
         ready = rows.where((F.col("size") <= REGION_TEXTS) | F.lit(depth == MOST_DEPTH)).select("node", "region", "size")
         found = ready if found is None else found.union(ready)
