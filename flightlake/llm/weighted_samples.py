@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from flightlake.operators.sequence import ranked
 from flightlake.session import cut_lineage
 
-#: The share of samples that agree has a standard error of at most 0.056.
-SAMPLES = 80
+#: The share of samples that agree has a standard error of at most 0.067.
+SAMPLES = 56
 
 #: Hexadecimal digits of one sample in a fingerprint; unequal samples look equal once in 65,536 cases.
 _DIGITS = 4

@@ -28,8 +28,8 @@ def test_agreement_is_the_generalised_similarity(spark):
     near = {r.id: r.near for r in left.join(right, "id").select(
         "id", W.likeness(F.col("fingerprint"), F.col("other")).alias("near")).collect()}
     errors = [near[i] - similarity(a, b) for i, a, b in pairs]
-    # One estimate from 80 samples has a standard error of at most 0.056.
-    assert (sum(e * e for e in errors) / len(errors)) ** 0.5 < 0.062
+    # One estimate from 56 samples has a standard error of at most 0.067.
+    assert (sum(e * e for e in errors) / len(errors)) ** 0.5 < 0.074
     assert abs(sum(errors) / len(errors)) < 0.02
 
 
