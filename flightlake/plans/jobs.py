@@ -21,12 +21,15 @@ from flightlake.operators.normalize import (NORMALIZED_COLUMNS, airline_candidat
                                             flight_candidates, normalize_records)
 from flightlake.operators.sequence import max_id, ranked
 from flightlake.plans.daily_load import load_days, load_history
+from flightlake.plans.delay_forecast import forecast_delays
+from flightlake.plans.dimension_history import dimension_history
 from flightlake.plans.feed_load import FLIGHT_OUTPUT, plan_feed_load, rejection_summary
 from flightlake.operators import lookups as L
 from flightlake.operators import validate as V
 from flightlake.plans.feed_load import write_feed_load
 from flightlake.plans.flight_mart import write_flight_mart
 from flightlake.plans.history_repair import missing_entries
+from flightlake.plans.peak_hours import peak_hours
 from flightlake.plans.punctuality import punctuality
 from flightlake.plans.status import plan_status_updates
 from flightlake.plans.timetable import dated_flights, entries_set_aside
@@ -35,7 +38,7 @@ from flightlake.operators.changes import history_columns, update_with_timestamp
 from flightlake.session import as_instant, new_run_dir
 from flightlake.sources.catalog import create_tables, first_load
 from flightlake.sources.zone import clustered_write, read_parquet
-from flightlake.spec import AIRCRAFT_TYPES, AIRCRAFTS, AIRLINES, AIRPORTS, FLIGHTS, OPERATIONAL
+from flightlake.spec import AIRPORTS, FLIGHTS, OPERATIONAL, SPECS
 from flightlake.store import StoredTable
 from flightlake.tables import table_path
 from flightlake.sources.feed import FEED_ORDER, classify_payloads, scan_records, spread
@@ -49,6 +52,10 @@ DIMENSION_COLUMNS = ("airline_name", "airport_name", "iata_code", "icao_code", "
                      "length_m", "wingspan_m", "height_m", "mtow_kg", "engine_count", "engine_type",
                      "registration_number", "aircraft_type_id", "airline_id", "status", "created_at", "updated_at")
 
+#: The four dimension tables and the tables of their corrections.
+DIMENSION_UPDATES = {"airlines": "airline_updates", "airports": "airport_updates",
+                     "aircraft_types": "aircraft_type_updates", "aircrafts": "aircraft_updates"}
+
 
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_payloads")
@@ -348,9 +355,8 @@ def dimensions_after_updates(spark: SparkSession, folder: str, now=None, out: st
     now = as_instant(now)
     root = out or new_run_dir(spark, label="dimensions-updated")
     parts = []
-    for spec, updates in ((AIRLINES, "airline_updates"), (AIRPORTS, "airport_updates"),
-                          (AIRCRAFT_TYPES, "aircraft_type_updates"), (AIRCRAFTS, "aircraft_updates")):
-        stored = read_table(spark, folder, spec.name)
+    for name, updates in DIMENSION_UPDATES.items():
+        spec, stored = SPECS[name], read_table(spark, folder, name)
         changed = [c for c in stored.columns if c not in (spec.primary_key, "created_at", "updated_at")]
         update_with_timestamp(stored, spec, read_table(spark, folder, updates), changed, now).write.parquet(
             f"{root}/{spec.name}")
@@ -363,6 +369,14 @@ def dimensions_after_updates(spark: SparkSession, folder: str, now=None, out: st
     return merged.select("table_name", "row_id", *DIMENSION_COLUMNS)
 
 
+def dimension_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each airline, airport, aircraft type and aircraft, with the time it held."""
+    return dimension_history(
+        {name: (read_table(spark, folder, name), read_table(spark, folder, updates))
+         for name, updates in DIMENSION_UPDATES.items()},
+        [c for c in DIMENSION_COLUMNS if c not in ("created_at", "updated_at")])
+
+
 def status_changes(spark: SparkSession, folder: str, now=None, out: str | None = None) -> DataFrame:
     """The history rows the status updates log, appended to the history table."""
     now = as_instant(now)
@@ -401,6 +415,16 @@ def punctuality_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return punctuality(read_table(spark, folder, "flights"))
 
 
+def peak_hours_of_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest hour of every day at each airport, departures and arrivals together."""
+    return peak_hours(read_table(spark, folder, "flights"))
+
+
+def delays_forecast(spark: SparkSession, folder: str, since="2025-05-01T00:00:00Z") -> DataFrame:
+    """The departure delay to expect of each flight scheduled from ``since`` on."""
+    return forecast_delays(read_table(spark, folder, "flights"), as_instant(since))
+
+
 def operational_namespace(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
     """Creates the seven tables in a namespace of the catalog (by default one of a new name) and loads them."""
     location = new_run_dir(spark, label="namespace")

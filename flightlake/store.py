@@ -97,6 +97,10 @@ class StoredTable:
             out = out.unionByName(p.select(*out.columns))
         return out
 
+    def latest(self) -> DataFrame:
+        """The last finished batch alone, for a table whose every batch is a whole copy."""
+        return self.spark.read.parquet(f"{self.batches_path}/{batch_name(self.batch_ids()[-1])}")
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Writes ``rows`` as batch ``batch_id``, replacing an earlier attempt of the same batch."""
         columns = self.read(schema_from=rows).columns if (self.base or self.batch_ids()) else rows.columns
