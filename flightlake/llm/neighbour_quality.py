@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,7 @@ def terms(column: pa.Array) -> np.ndarray:
     """One row of unit length per text: character pairs, repeated words and repeated lines; 0 for an empty text."""
     data, bounds = T.utf8_bytes(column)
     count = len(bounds) - 1
-    owner = np.repeat(np.arange(count), np.diff(bounds))
-    pair = (data[:-1].astype(np.int64) << 8) + data[1:]
-    pair = (pair * 0x9E3779B1 >> 15) & (PAIR_TERMS - 1)
-    inside = owner[1:] == owner[:-1]
-    pairs = np.bincount(owner[:-1][inside] * PAIR_TERMS + pair[inside],
-                        minlength=count * PAIR_TERMS).reshape(count, PAIR_TERMS)
+    pairs = reduce(np.add, (_pair_counts(data, bounds, start) for start in range(0, max(1, len(data)), T.SLICE_BYTES)))
 
     starts, ends = T.runs(data, bounds, T.WHITE_SPACE)
     words = np.searchsorted(starts, bounds)
@@ -63,6 +59,18 @@ def terms(column: pa.Array) -> np.ndarray:
     return _unit(found)
 
 
+def _pair_counts(data: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray:
+    """How often each text has each hashed pair, of the pairs that begin in the block at ``start``."""
+    block = data[start:start + T.SLICE_BYTES + 1]
+    count = len(bounds) - 1
+    owner = np.repeat(np.arange(count), np.diff(np.clip(bounds, start, start + len(block))))
+    pair = (block[:-1].astype(np.int64) << 8) + block[1:]
+    pair = (pair * 0x9E3779B1 >> 15) & (PAIR_TERMS - 1)
+    inside = owner[1:] == owner[:-1]
+    return np.bincount(owner[:-1][inside] * PAIR_TERMS + pair[inside],
+                       minlength=count * PAIR_TERMS).reshape(count, PAIR_TERMS)
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 

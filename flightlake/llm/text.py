@@ -130,13 +130,35 @@ def _power(name: str, base: int, count: int) -> np.ndarray:
 
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each run, wherever the run lies (a polynomial by prefix sums)."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power("up", _BASE, len(data) + 1)[:len(data)], out=sums[1:])
-    back = _power("down", pow(_BASE, -1, 1 << 64), len(data) + 1)
-    return mixed((sums[ends] - sums[starts]) * back[starts])
+    """A 64-bit hash of the bytes of each run, wherever the run lies (a polynomial by prefix sums).
+
+    Runs are in order and do not overlap.  They are hashed in blocks of at most
+    SLICE_BYTES, so a very long text needs little memory beside its own.
+    """
+    found, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        first = int(starts[at])
+        stop = max(at + 1, int(np.searchsorted(ends, first + SLICE_BYTES, "right")))
+        block = data[first:ends[stop - 1]]
+        if len(block) > SLICE_BYTES:
+            found[at] = _long_run(block)
+        else:
+            sums = np.zeros(len(block) + 1, np.uint64)
+            np.cumsum(_BYTE_VALUES[block] * _power("up", _BASE, len(block) + 1)[:len(block)], out=sums[1:])
+            back = _power("down", pow(_BASE, -1, 1 << 64), len(block) + 1)
+            here = starts[at:stop] - first
+            found[at:stop] = (sums[ends[at:stop] - first] - sums[here]) * back[here]
+        at = stop
+    return mixed(found)
+
+
+def _long_run(run: np.ndarray) -> np.uint64:
+    total = 0
+    for start in range(0, len(run), SLICE_BYTES):
+        part = run[start:start + SLICE_BYTES]
+        value = (_BYTE_VALUES[part] * _power("up", _BASE, len(part) + 1)[:len(part)]).sum()
+        total += int(value) * pow(_BASE, start, 1 << 64)
+    return np.uint64(total & _MASK)
 
 
 def run_crc32(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray | int = 0) -> np.ndarray:
@@ -193,6 +215,8 @@ def repeats(keys: np.ndarray, later_only: bool = False) -> np.ndarray:
 
 def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values`` within each text, given where each text starts in them."""
+    if len(bounds) == 2:
+        return np.array([values[bounds[0]:bounds[1]].sum(dtype=np.int64)])
     sums = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=sums[1:])
     return sums[bounds[1:]] - sums[bounds[:-1]]
