@@ -31,6 +31,7 @@ from flightlake.plans.flight_mart import write_flight_mart
 from flightlake.plans.history_repair import missing_entries
 from flightlake.plans.peak_hours import peak_hours
 from flightlake.plans.punctuality import punctuality
+from flightlake.plans.restorable import write_restorable
 from flightlake.plans.status import plan_status_updates
 from flightlake.plans.timetable import dated_flights, entries_set_aside
 from flightlake.plans.validated_load import plan_validated_load
@@ -274,6 +275,11 @@ def rule_audit_report(spark: SparkSession, folder: str, out: str | None = None)
     return spark.read.parquet(out)
 
 
+def refused_on_restore(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Writes the rows that the database would take back with all its rules on; returns the rules that others break."""
+    return write_restorable(spark, _operational(spark, folder), out or new_run_dir(spark, label="restorable"))
+
+
 # Lookups.
 
 def flights_of(spark: SparkSession, folder: str, airline_ids=(3,), statuses=("delayed", "cancelled")) -> DataFrame:
