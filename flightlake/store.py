@@ -79,12 +79,12 @@ class StoredTable:
                 ids.append(batch)
         return sorted(ids)
 
-    def read(self, before: int | None = None, schema_from: DataFrame | None = None) -> DataFrame:
-        """The base plus every finished batch (only those with id < ``before`` when given)."""
+    def read(self, before: int | None = None, schema_from: DataFrame | None = None, since: int = 0) -> DataFrame:
+        """The base plus every finished batch with an id from ``since`` on (and below ``before`` when given)."""
         parts = []
         if self.base is not None:
             parts.append(self.spark.read.parquet(self.base))
-        ids = [i for i in self.batch_ids() if before is None or i < before]
+        ids = [i for i in self.batch_ids() if i >= since and (before is None or i < before)]
         if ids:
             paths = [f"{self.batches_path}/{batch_name(i)}" for i in ids]
             parts.append(self.spark.read.parquet(*paths))

@@ -1,11 +1,13 @@
 """Status updates as a restartable Structured Streaming query.
 
-Each micro-batch drops the rows whose ``seq`` was applied before and puts the
-rest among their flights' earlier updates by ``seq``, so an update that lands
-late counts as if it had come in time.  It logs every change that is not in
-the history yet, also one that an earlier update became through a late one.
-A logged row stays, even if a late update already brought the same status.
-Replaying a batch rewrites only its own folders.
+The last update of each flight is kept as the stream's state.  Updates that
+follow it need nothing else, so a micro-batch costs the same however many came
+before it.  Only flights with an update that lands late, or again, are looked
+up among all earlier updates.  There each update takes its place by ``seq``,
+so a late one counts as if it had come in time, and every change that is not
+in the history yet is logged, also one that an earlier update became through
+a late one.  A logged row stays, even if a late update already brought the
+same status.  Replaying a batch rewrites only its own folders.
 """
 
 from __future__ import annotations
@@ -21,13 +23,18 @@ from flightlake.operators.changes import (STATUS_REMARK, distinct_updates, histo
 from flightlake.operators.sequence import max_id
 from flightlake.session import cut_lineage
 from flightlake.spec import FLIGHTS, STATUS_UPDATES_SCHEMA
-from flightlake.store import StoredTable
+from flightlake.store import StoredTable, batch_name
 
 UPDATE_COLUMNS = ["flight_id", "seq", "status", "status_time"]
 
 
+# Each batch stores the flights that it changed; every so many batches, all flights are stored in one.
+WHOLE_STATE_EVERY = 50
+
+
 def status_tables(spark: SparkSession, root: str, history_base: str) -> dict[str, StoredTable]:
     return {"status_steps": StoredTable(spark, "status_steps", root),
+            "last_updates": StoredTable(spark, "last_updates", root),
             "flight_status_history": StoredTable(spark, "flight_status_history", root, history_base)}
 
 
@@ -37,21 +44,62 @@ def _applied(steps: DataFrame) -> DataFrame:
         F.first("status").alias("status"), F.first("status_time").alias("status_time"), F.max("logged").alias("logged"))
 
 
+def _last_of_each(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("flight_id").agg(F.max_by("status", "seq").alias("status"), F.max("seq").alias("seq"))
+
+
+def last_update_of_flights(table: StoredTable, before: int, schema_from: DataFrame) -> DataFrame:
+    """flight_id, status and seq of the last update that batches below ``before`` applied to each flight."""
+    whole = max(0, before - 1) // WHOLE_STATE_EVERY * WHOLE_STATE_EVERY
+    return _last_of_each(table.read(before, schema_from.select("flight_id", "status", "seq"), since=whole))
+
+
+def _last_history_id(history: StoredTable, before: int) -> int:
+    """The largest id in the history; ids rise from batch to batch, so the last one with rows holds it."""
+    for batch in reversed([i for i in history.batch_ids() if i < before]):
+        rows = history.spark.read.parquet(f"{history.batches_path}/{batch_name(batch)}")
+        if not rows.isEmpty():
+            return max_id(rows, "status_history_id")
+    return max_id(history.read(before=0), "status_history_id")
+
+
+def _steps_in_order(rows: DataFrame, flights: DataFrame, last: DataFrame) -> DataFrame:
+    """Steps of updates that all follow the last one applied to their flight."""
+    last = last.select("flight_id", F.col("status").alias("_last"), F.lit(True).alias("_updated"))
+    current = flights.select("flight_id", "status").join(last, "flight_id", "left").select(
+        "flight_id", F.when(F.col("_updated"), F.col("_last")).otherwise(F.col("status")).alias("status"))
+    return status_steps(current, rows.withColumn("fresh", F.lit(True)))
+
+
+def _steps_with_earlier(rows: DataFrame, flights: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Steps of updates among all earlier ones of their flights; those applied before are no longer fresh."""
+    fresh = rows.join(earlier.select("seq"), "seq", "left_anti")
+    return status_steps(flights, fresh.withColumn("fresh", F.lit(True)).unionByName(
+        earlier.withColumn("fresh", F.lit(False))))
+
+
 def apply_status_batch(updates: DataFrame, batch_id: int, flights: DataFrame,
                        tables: dict[str, StoredTable], now: dt.datetime, remark: str = STATUS_REMARK) -> None:
     steps_table, history_table = tables["status_steps"], tables["flight_status_history"]
-    rows = distinct_updates(updates).select(*UPDATE_COLUMNS, F.lit(False).alias("logged"))
-    prior = _applied(steps_table.read(before=batch_id, schema_from=rows))
-    fresh = rows.join(prior.select("seq"), "seq", "left_anti")
-    earlier = prior.join(fresh.select("flight_id").distinct(), "flight_id", "left_semi")
-    steps = cut_lineage(status_steps(flights, fresh.withColumn("fresh", F.lit(True)).unionByName(
-        earlier.withColumn("fresh", F.lit(False)))))
+    rows = cut_lineage(distinct_updates(updates).select(*UPDATE_COLUMNS, F.lit(False).alias("logged")))
+    last = cut_lineage(last_update_of_flights(tables["last_updates"], batch_id, rows))
+    behind = cut_lineage(rows.join(last.select("flight_id", F.col("seq").alias("_seq")), "flight_id")
+                         .filter(F.col("seq") <= F.col("_seq")).select("flight_id").distinct())
+    steps = _steps_in_order(rows.join(behind, "flight_id", "left_anti"), flights, last)
+    if not behind.isEmpty():
+        earlier = _applied(steps_table.read(before=batch_id).join(behind, "flight_id", "left_semi"))
+        steps = steps.unionByName(_steps_with_earlier(rows.join(behind, "flight_id", "left_semi"), flights, earlier))
+    steps = cut_lineage(steps)
+
     unlogged = steps.filter(~F.col("logged"))
-    history = history_table.read(before=batch_id)
-    logged = status_change_log(unlogged, max_id(history, "status_history_id"), now, remark)
+    logged = status_change_log(unlogged, _last_history_id(history_table, batch_id), now, remark)
     history_table.append(history_columns(logged), batch_id)
     steps_table.append(unlogged.filter(F.col("fresh") | status_changed())
                        .select(*UPDATE_COLUMNS, status_changed().alias("logged")), batch_id)
+    state = steps.select("flight_id", "status", "seq")
+    if batch_id % WHOLE_STATE_EVERY == 0:
+        state = state.unionByName(last)
+    tables["last_updates"].append(_last_of_each(state), batch_id)
 
 
 def status_summary(flights: DataFrame, tables: dict[str, StoredTable]) -> DataFrame:
@@ -67,7 +115,9 @@ def write_flights(flights: DataFrame, tables: dict[str, StoredTable], target: st
 
     Every flight with an update takes ``now`` as its ``updated_at``; the others stay as they were.
     """
-    updated = update_with_timestamp(flights, FLIGHTS, tables["status_steps"].read(), ["status"], now)
+    state = tables["last_updates"]
+    last = last_update_of_flights(state, max(state.batch_ids(), default=-1) + 1, flights.withColumn("seq", F.lit(0)))
+    updated = update_with_timestamp(flights, FLIGHTS, last, ["status"], now)
     updated.write.parquet(target)
     return flights.sparkSession.read.parquet(target)
 
