@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlake.operators.keys import bounded_broadcast
 from flightlake.operators.validate import AUDIT_COLUMNS, missing_parents, row_violations
 from flightlake.session import cut_lineage
 from flightlake.spec import OPERATIONAL, TableSpec
@@ -21,15 +22,20 @@ from flightlake.spec import OPERATIONAL, TableSpec
 CODE = ["column_name", "code"]
 
 
-def once_each(table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The table with rows repeated in full kept once, and the keys that different rows share.
+def matching(keys: DataFrame) -> DataFrame:
+    """``keys`` as the side of a join that tasks look up, so that the rows of the other side are never sorted.
 
-    Only rows whose key occurs again are compared, so the others are not shuffled whole.
+    A bounded number of keys goes to all tasks, and then the other side is not shuffled either.
     """
+    broadcast = bounded_broadcast(keys)
+    return keys.hint("shuffle_hash") if broadcast is keys else broadcast
+
+
+def repeated_rows(table: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The keys that occur again, the rows with such a key, each once, and the keys that different rows share."""
     again = cut_lineage(table.groupBy(key).count().filter(F.col(key).isNotNull() & (F.col("count") > 1)).select(key))
-    copies = cut_lineage(table.join(again, key, "left_semi").select(*table.columns).distinct())
-    shared = copies.groupBy(key).count().filter("count > 1").select(key)
-    return table.join(again, key, "left_anti").select(*table.columns).unionByName(copies), shared
+    copies = cut_lineage(table.join(matching(again), key, "left_semi").select(*table.columns).distinct())
+    return again, copies, copies.groupBy(key).count().filter("count > 1").select(key)
 
 
 def codes_of(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -63,7 +69,10 @@ def code_holders(claims: DataFrame) -> DataFrame:
 
 
 def refusals(spec: TableSpec, rows: DataFrame, shared_keys: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """Every rule that a row of one table breaks at its turn, as (table_name, rule, column_name, row_key)."""
+    """Every rule that a row of one table breaks at its turn, as (table_name, rule, column_name, row_key).
+
+    Rows repeated in full count once, but ``rows`` may hold all of them.
+    """
     def tagged(found: DataFrame, rule: str) -> DataFrame:
         return found.withColumns({"table_name": F.lit(spec.name), "rule": F.lit(rule)}).select(*AUDIT_COLUMNS)
 
@@ -76,7 +85,7 @@ def refusals(spec: TableSpec, rows: DataFrame, shared_keys: DataFrame, parents:
     broken = cut_lineage(reduce(DataFrame.unionByName, found).distinct())
     if not spec.unique:
         return broken
-    claims = codes_of(rows, spec).filter(F.col("row_key").isNotNull())
+    claims = codes_of(rows, spec).filter(F.col("row_key").isNotNull()).distinct()
     holders = code_holders(claims.join(broken, "row_key", "left_anti").select("row_key", *CODE))
     late = (claims.join(holders.withColumnRenamed("row_key", "holder"), CODE)
             .filter(F.col("row_key") > F.col("holder")).select("row_key", "column_name"))
@@ -92,10 +101,14 @@ def write_restorable(spark: SparkSession, tables: dict[str, DataFrame], out: str
     """
     taken: dict[str, DataFrame] = {}
     for spec in OPERATIONAL:  # parents come first
-        rows, shared_keys = once_each(tables[spec.name], spec.primary_key)
+        rows, key = tables[spec.name], spec.primary_key
+        again, copies, shared_keys = repeated_rows(rows, key)
         refusals(spec, rows, shared_keys, taken).write.parquet(f"{out}/refused/{spec.name}")
-        refused = spark.read.parquet(f"{out}/refused/{spec.name}").select(F.col("row_key").alias(spec.primary_key))
-        (rows.filter(F.col(spec.primary_key).isNotNull()).join(refused, spec.primary_key, "left_anti")
-         .select(*rows.columns).write.parquet(f"{out}/tables/{spec.name}"))
-        taken[spec.name] = spark.read.parquet(f"{out}/tables/{spec.name}")
+        refused = (spark.read.parquet(f"{out}/refused/{spec.name}").select(F.col("row_key").alias(key))
+                   .filter(F.col(key).isNotNull()).distinct())
+        # Whole rows meet keys once: those of single rows that are refused, and those of repeated rows, which follow.
+        single = rows.filter(F.col(key).isNotNull()).join(matching(refused.union(again)), key, "left_anti")
+        kept = copies.join(matching(refused), key, "left_anti")
+        single.select(*rows.columns).unionByName(kept.select(*rows.columns)).write.parquet(f"{out}/tables/{spec.name}")
+        taken[spec.name] = bounded_broadcast(spark.read.parquet(f"{out}/tables/{spec.name}"))
     return spark.read.parquet(*[f"{out}/refused/{spec.name}" for spec in OPERATIONAL])

@@ -6,9 +6,10 @@ import re
 
 import pytest
 
+from flightlake.operators import keys as key_operators
 from flightlake.operators.validate import rule_audit
 from flightlake.plans import jobs
-from flightlake.plans.restorable import code_holders
+from flightlake.plans.restorable import code_holders, write_restorable
 from flightlake.spec import OPERATIONAL
 from flightlake.tables import read_table
 from tests.conftest import data_dir, rows_of_spark
@@ -73,3 +74,26 @@ def test_a_refused_row_blocks_no_code(spark):
     crowd = [(100 + i, "iata", "hot") for i in range(500)] + [(100 + i, "icao", f"own{i}") for i in range(500)]
     holders = code_holders(spark.createDataFrame(chain + crowd, "row_key long, column_name string, code string"))
     assert {r.row_key for r in holders.select("row_key").distinct().collect()} == {0, 2, 4, 6, 8, 10, 100}
+
+
+@pytest.mark.parametrize("limit", [2_000_000, 0])
+def test_whole_rows_are_not_sorted_to_meet_keys(spark, tmp_path, monkeypatch, limit):
+    """However many keys are repeated or refused, and however little Spark would broadcast by itself."""
+    joins, join = [], type(spark.range(1)).join
+
+    def noted(self, other, *args):
+        joined = join(self, other, *args)
+        if {"status_time", "previous_status"} & set(self.columns) or "airline_name" in self.columns:
+            joins.append(joined._jdf.queryExecution().executedPlan().toString())
+        return joined
+
+    monkeypatch.setattr(key_operators.bounded_broadcast, "__defaults__", (limit,))
+    monkeypatch.setattr(type(spark.range(1)), "join", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = {s.name: read_table(spark, data_dir("odd"), s.name) for s in OPERATIONAL}
+        write_restorable(spark, tables, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert joins and not [plan for plan in joins if "SortMergeJoin" in plan]
+    assert all(("BroadcastHashJoin" if limit else "ShuffledHashJoin") in plan for plan in joins)
