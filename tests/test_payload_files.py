@@ -8,7 +8,7 @@ import os
 import pytest
 
 from flightlake.sources.feed import scan_payloads
-from flightlake.sources.payload_files import intake_rows, read_payload_files, start_intake_stream
+from flightlake.sources.payload_files import intake_rows, read_payload_files, start_intake_stream, stream_payload_files
 from flightlake.store import StoredTable
 
 # Made-up bodies; each stands for one way in which text can be JSON or not.
@@ -69,3 +69,12 @@ def test_stream_and_batch_agree_across_restarts_and_with_old_files(spark, tmp_pa
     assert rows(table.read()) == want
     assert {r[0] for r in want} == set(range(len(bodies))) - {bodies.index("[]")}
     assert want[0][1] == start.replace(tzinfo=None)
+
+
+def test_a_stream_lists_its_files_with_a_task_per_core(spark, tmp_path):
+    """Spark would start a task for each file of a batch; the caller's session keeps its settings."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    own = stream_payload_files(spark, str(tmp_path)).sparkSession
+    assert int(own.conf.get(name)) == spark.sparkContext.defaultParallelism < int(before) == int(spark.conf.get(name))
+    assert own.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
