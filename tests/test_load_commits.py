@@ -12,7 +12,7 @@ from flightlake.plans import daily_load, database_load, jobs
 from flightlake.plans.feed_load import FLIGHT_OUTPUT
 from flightlake.session import DEFAULT_NOW
 from flightlake.sources import jdbc
-from flightlake.store import StoredTable, finished_loads
+from flightlake.store import StoredTable, begin_load, finished_loads
 from flightlake.tables import read_table
 from tests.conftest import data_dir, rows_of_spark
 
@@ -135,3 +135,10 @@ def test_database_gains_the_load_or_nothing(spark, small, whole, database):
     at = {c: i for i, c in enumerate(FLIGHT_OUTPUT)}
     assert flights == {r[0]: (r[at["flight_number"]].rstrip(), r[at["airline_id"]],
                               dt.datetime.fromisoformat(r[at["scheduled_departure"]])) for r in whole["feed_flights"]}
+
+
+def test_a_batch_can_be_read_back_before_its_load_is_finished(spark, tmp_path):
+    table = StoredTable(spark, "flights", str(tmp_path))
+    begin_load(spark, table.root, 3)
+    table.append(spark.range(5), 3)
+    assert table.batch(3).count() == 5 and table.batch_ids() == []
