@@ -24,8 +24,13 @@ STATUS_REMARK = "Автоматическое обновление статус
 
 
 def distinct_updates(updates: DataFrame, order: str = "seq") -> DataFrame:
-    """Updates with rows repeated in full (same arrival number) counted once."""
-    return updates.dropDuplicates([order])
+    """Updates with rows repeated in full (same arrival number) counted once.
+
+    ``dropDuplicates`` would be planned anew for each reader of the result,
+    and Spark would not see that they can share the shuffles that follow.
+    """
+    first = [F.first(c).alias(c) for c in updates.columns if c != order]
+    return updates.groupBy(order).agg(*first).select(*updates.columns)
 
 
 def last_updates(updates: DataFrame, key: str, columns: list[str], order: str = "seq") -> DataFrame:
@@ -78,10 +83,13 @@ def status_steps(flights: DataFrame, updates: DataFrame, order: str = "seq",
     stored = flights.select("flight_id", F.col("status").alias("_stored")).dropDuplicates(["flight_id"])
     lo, hi = updates.agg(F.min(order), F.max(order)).first()
     width = max(1, -(-((hi or 0) - (lo or 0) + 1) // n))
-    sliced = updates.withColumn("_slice", F.floor((F.col(order) - F.lit(lo or 0)) / F.lit(width)))
-
+    # Updates without a place in the order stand before all others, so that no slice is null.
+    place = F.coalesce(F.floor((F.col(order) - F.lit(lo or 0)) / F.lit(width)), F.lit(-1))
+    # The last updates per slice and the window below both read this one shuffle, whose columns must be the same.
+    sliced = updates.withColumn("_slice", place).repartition("flight_id", "_slice")
     per_slice = (sliced.groupBy("flight_id", "_slice")
-                 .agg(F.max_by("status", order).alias("_last")))
+                 .agg(F.max_by(F.struct(*updates.columns), order).alias("_last"))
+                 .select("flight_id", "_slice", F.col("_last.status").alias("_last")))
     slices = Window.partitionBy("flight_id").orderBy("_slice")
     # Only one row per flight and slice meets the flights, so a flight with many updates is no hot key.
     carried = per_slice.join(stored, "flight_id").select(
@@ -95,7 +103,7 @@ def status_steps(flights: DataFrame, updates: DataFrame, order: str = "seq",
                 .when(first_in_slice, F.col("_carry"))
                 .otherwise(F.lag("status").over(w)))
     return (sliced.join(carried, ["flight_id", "_slice"])
-            .withColumn("previous", previous)
+            .withColumn("previous", previous).filter(F.col(order).isNotNull())
             .withColumnRenamed("_stored", "stored_status")
             .drop("_slice", "_first_slice", "_carry"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.operators.changes import (STATUS_REMARK, distinct_updates, history_columns,
-                                          status_change_log, status_steps, update_with_timestamp)
+                                          status_change_log, status_changed, status_steps, update_with_timestamp)
 from flightlake.operators.sequence import max_id
 from flightlake.session import cut_lineage
 from flightlake.spec import FLIGHTS
@@ -31,19 +31,15 @@ class StatusRun:
 
 def plan_status_updates(flights: DataFrame, history: DataFrame, updates: DataFrame, now: dt.datetime,
                         remark: str = STATUS_REMARK, history_start: int | None = None) -> StatusRun:
-    updates = distinct_updates(updates)
+    updates = distinct_updates(updates.select("seq", "flight_id", "status", "status_time"))
     steps = cut_lineage(status_steps(flights, updates))
     start = max_id(history, "status_history_id") if history_start is None else history_start
     logged = status_change_log(steps, start, now, remark)
     updated = update_with_timestamp(flights, FLIGHTS, steps.select("flight_id", "seq", "status"),
                                     ["status"], now)
-    per_flight = (steps.groupBy("flight_id")
-                  .agg(F.first("stored_status").alias("old_status"),
-                       F.max_by("status", "seq").alias("new_status")))
-    changes = logged.groupBy("flight_id").agg(F.count(F.lit(1)).cast("int").alias("changes"))
-    summary = (per_flight.join(changes, "flight_id", "left")
-               .select("flight_id", "old_status", "new_status",
-                       F.coalesce(F.col("changes"), F.lit(0)).alias("changes")))
+    summary = steps.groupBy("flight_id").agg(
+        F.first("stored_status").alias("old_status"), F.max_by("status", "seq").alias("new_status"),
+        F.count_if(status_changed()).cast("int").alias("changes"))
     return StatusRun(flights=updated, history=logged, summary=summary)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from flightlake.operators.changes import status_steps
+from pyspark.sql import functions as F
+
+from flightlake.operators.changes import distinct_updates, status_steps
 from flightlake.operators.lookups import reloaded_flights
 
 STATUSES = ["scheduled", "delayed", "boarding", "departed", "cancelled", None]
@@ -33,6 +35,25 @@ def test_status_steps_with_a_hot_flight(spark):
         assert got == want, buckets
 
 
+def test_status_steps_shuffle_the_updates_once(spark):
+    flights = spark.createDataFrame([(1, "scheduled")], "flight_id long, status string")
+    # Made-up updates: one comes twice and one has no flight.
+    updates = spark.createDataFrame(
+        [(1, 1, "delayed", None), (1, 1, "delayed", None), (2, None, "boarding", None), (3, 1, "departed", None)],
+        "seq long, flight_id long, status string, status_time timestamp")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows shared shuffles before it runs
+    try:
+        steps = status_steps(flights, distinct_updates(updates))
+        assert steps._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(seq#") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert {r.seq: r.previous for r in steps.collect()} == {1: "scheduled", 3: "delayed"}
+    # The status before an update is unknown if it follows one without a place.
+    updates = updates.unionByName(updates.limit(1).withColumn("seq", F.lit(None).cast("long")))
+    assert {r.seq: r.previous for r in status_steps(flights, distinct_updates(updates)).collect()} == {1: None, 3: "delayed"}
+
+
 def test_reloaded_flights_groups_nulls_and_hot_keys(spark):
     t = dt.datetime(2025, 3, 1, 8, 0)
     rows = [(i, "UNKNOWN", t) for i in range(10, 40)]          # one key held by most rows
