All-or-nothing load (validated_load): read times with expressions short enough for the JVM to compile

Symptom: loading payloads spent most of its CPU time on reading feed records.
Evidence: on ten times sf0.1 (0.06 GB), one stage took 47 of 76 CPU seconds. Its generated method had almost 10,000 bytes, and the JVM only interprets methods above 8,000; most of it put time texts together from their parts.
Fix: the pattern itself now rejects hours, minutes and offsets out of range, and the instant is summed up from numbers. Codes are cut with one look at the record instead of three.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 846 -> 665 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 2736 -> 1991 s, shuffle 4.56 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 86 -> 56 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 797 -> 757 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -10,7 +10,7 @@ UNKNOWN_CODE = "UNK"
 
 def truncate_code(c: Column, length: int = 3) -> Column:
     """First ``length`` characters; null or empty gives 'UNK'.  No trim, no case change."""
-    return F.when(c.isNull() | (c == ""), F.lit(UNKNOWN_CODE)).otherwise(F.substring(c, 1, length))
+    return F.coalesce(F.nullif(F.substring(c, 1, length), F.lit("")), F.lit(UNKNOWN_CODE))
 
 
 def fixed_width_key(c: Column) -> Column:

@@ -8,10 +8,12 @@ A naive text is read as UTC and a date alone is midnight.  Everything else
 (time only, week dates, ``dd.mm.yyyy``, surrounding blanks or line breaks,
 invalid dates) gives null.
 
-The text is matched once: one ``regexp_replace`` rewrites a matching text
-into its eight fields joined by ``|`` and the instant is assembled from the
-split fields.  Reading each capture group with its own ``regexp_extract``
-would run the pattern once per group and per use.
+The text is matched once: the pattern leaves out what no clock shows, and one
+``regexp_replace`` rewrites a matching text into numbers joined by ``|``, from
+which the instant is summed up.  Reading each capture group with its own
+``regexp_extract`` would run the pattern once per group and per use.  The
+expressions are kept short on purpose: the JVM compiles a generated method
+only up to 8000 bytes and runs a longer one many times slower.
 """
 
 from __future__ import annotations
@@ -22,46 +24,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Groups: 1-3 dashed date, 4-6 compact date, 7 hour, 8-9 colon minute/second,
-# 10-11 compact minute/second, 12 fraction digits, 13 offset.  \z is the very
-# end of the text (a trailing line break does not match).
+# 10-11 compact minute/second, 12 fraction digits, 13-15 sign, hours and minutes
+# of the offset.  \z is the very end of the text (a trailing line break does not match).
+_HOUR, _SIXTY = r"([01]\d|2[0-3])", r"([0-5]\d)"
 ISO_INSTANT = (
-    r"^(?:(\d{4})-(\d{2})-(\d{2})|(\d{4})(\d{2})(\d{2}))"
-    r"(?:[\s\S](\d{2})(?::(\d{2})(?::(\d{2}))?|(\d{2})(\d{2})?)?"
+    r"^(?!0000)(?:(\d{4})-(\d{2})-(\d{2})|(\d{4})(\d{2})(\d{2}))"
+    rf"(?:[\s\S]{_HOUR}(?::{_SIXTY}(?::{_SIXTY})?|{_SIXTY}{_SIXTY}?)?"
     r"(?:[.,](\d+))?"
-    r"(Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
+    rf"(?:Z|([+-]){_HOUR}(?::?{_SIXTY})?)?)?\z"
 )
 
-# The fields year, month, day, hour, minute, second, fraction, offset; a group
-# that took no part in the match is replaced by nothing.
-_FIELDS = "$1$4|$2$5|$3$6|$7|$8$10|$9$11|$12|$13"
+# The date, hour, minute, second, microsecond (with more digits behind) and the signed hours and
+# minutes of the offset.  A group that took no part in the match is replaced by nothing, so the
+# zeros beside the groups stand for what is absent.
+_FIELDS = "$1$4-$2$5-$3$6|0$7|0$8$10|0$9$11|$12000000|$130$14|$130$15"
 
 
 def iso_fields(c: Column) -> Column:
-    """The eight text fields of an accepted ISO 8601 text (empty when absent), or null."""
+    """The seven text fields of an accepted ISO 8601 text, or null."""
     return F.when(c.rlike(ISO_INSTANT), F.split(F.regexp_replace(c, ISO_INSTANT, _FIELDS), r"\|"))
 
 
 def instant_from_fields(fields: Column) -> Column:
-    """The instant the fields of :func:`iso_fields` denote, or null when out of range.
+    """The instant the fields of :func:`iso_fields` denote, or null when there is no such date.
 
-    ``fields`` should be a column reference: each field is read several times.
+    ``fields`` should be a column reference: each field is read on its own.
     """
-    def field(i: int, default: str | None = None) -> Column:
-        value = fields.getItem(i)
-        return value if default is None else F.when(value == "", F.lit(default)).otherwise(value)
-
-    hour, minute, second = field(3, "00"), field(4, "00"), field(5, "00")
-    fraction = F.rpad(F.substring(field(6), 1, 6), 6, "0")
-    # The offset is taken off by hand, because Spark reads none beyond 18 hours.
-    off = F.rpad(F.when((field(7) == "") | (field(7) == "Z"), "+").otherwise(F.replace(field(7), F.lit(":"))), 5, "0")
-    off_hours, off_minutes = F.substring(off, 2, 2).cast("int"), F.substring(off, 4, 2).cast("int")
-    ahead = F.when(off.startswith("-"), -1).otherwise(1) * (off_hours * 60 + off_minutes)
-    text = F.concat(field(0), F.lit("-"), field(1), F.lit("-"), field(2), F.lit(" "), hour, F.lit(":"),
-                    minute, F.lit(":"), second, F.lit("."), fraction, F.lit("Z"))
-    in_range = ((field(0) != "0000") & (hour.cast("int") <= 23) & (minute.cast("int") <= 59)
-                & (second.cast("int") <= 59) & (off_hours <= 23) & (off_minutes <= 59))
-    return F.when(fields.isNotNull() & in_range, text.try_cast("timestamp")
-                  - F.make_dt_interval(mins=ahead))
+    def number(i: int) -> Column:
+        return fields.getItem(i).cast("long")
+
+    days = F.unix_date(fields.getItem(0).try_cast("date"))
+    minutes = (days * 24 + number(1) - number(5)) * 60 + number(2) - number(6)
+    micros = F.substring(fields.getItem(4), 1, 6).cast("long")
+    return F.timestamp_micros((minutes * 60 + number(3)) * 1_000_000 + micros)
 
 
 def parse_iso_instant(c: Column) -> Column:

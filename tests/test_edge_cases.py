@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from flightlake.functions.codes import truncate_code
 from flightlake.functions.timestamps import with_instants
+from flightlake.operators.normalize import normalize_records
 from flightlake.plans import jobs
-from flightlake.plans.feed_load import FeedLoad
+from flightlake.plans.feed_load import FeedLoad, record_rules
 from flightlake.plans.validated_load import plan_validated_load
 from flightlake.session import DEFAULT_NOW
-from flightlake.sources.feed import classify_payloads
+from flightlake.sources.feed import classify_payloads, scan_payloads
 from flightlake.sources.zone import overwrite_parquet
 from flightlake.store import StoredTable
 from flightlake.tables import read_table, read_tables
@@ -100,7 +103,7 @@ def test_rejections_and_seed_clashes_are_written(spark, tmp_path):
 def test_time_texts_are_read_as_iso_8601(spark):
     texts = ["2025-03-01T10:00+19:00", "2025-03-01\n10:00", "0000-01-01", "20250301T1000-2359", "2025-03-01T10:00:00.5Z",
              "2025-03-01T10:00+24:00", "2025-02-29", "2025-03-01T10+03", "2025-03-01 10:00:00,1234567", "n/a",
-             "2025-03-01T10:00\n", "2024-02-29"]
+             "2025-03-01T10:00\n", "2024-02-29", "2025-03-01T24:00:01", "2025-03-01T1060", "2025-03-01T10:00-05:30"]
 
     def expected(text: str):
         try:
@@ -115,6 +118,20 @@ def test_time_texts_are_read_as_iso_8601(spark):
     assert {r["value"]: r["seconds"] for r in found.collect()} == {t: expected(t) for t in texts}
 
 
+def test_the_jvm_compiles_what_reads_records(spark):
+    records = scan_payloads(payloads(spark, [json.dumps([record("!0", "Zero")])]))
+    flagged = record_rules(normalize_records(records, DEFAULT_NOW, keep=("good",)))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", flagged._jdf.queryExecution().explainString(mode))
+    assert sizes and max(map(int, sizes)) < 8000  # the JVM only interprets longer methods
+
+
+def test_codes_are_cut_and_never_empty(spark):
+    codes = {"ABCD": "ABC", "A": "A", "  ": "  ", "": "UNK", None: "UNK"}
+    rows = spark.createDataFrame([(c,) for c in codes], "code string")
+    assert {r.code: r.cut for r in rows.select("code", truncate_code(F.col("code")).alias("cut")).collect()} == codes
+
+
 def test_dimension_corrections(spark):
     folder = data_dir("sf0.001")
     found = {(r.table_name, r.row_id): r for r in jobs.dimensions_after_updates(spark, folder).collect()}
