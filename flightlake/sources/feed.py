Daily feed load (versioned_feed_load): mark numbers only where the JSON parser would change them

Symptom: loading the feed day by day spent half of its CPU time on one pass over the payload bodies.
Evidence: on ten times sf0.1 (0.06 GB), that stage took 48 of 94 CPU seconds. A regular expression rewrote every string and number of each body before it was parsed, so that 1.50 or 1e3 keep their text.
Fix: bodies that only have plain whole numbers are parsed as they are; the parser gives those back unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 574 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2563 -> 1822 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 76 -> 51 s, peak JVM execution memory of a task 120 -> 120 MB; with hot keys, at 1 GB of input CPU 805 -> 662 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -25,18 +25,25 @@ _MARK = "\x01\x02#"
 _MARK_IN_JSON = "\\u0001\\u0002#"
 _BLANKS = "[ \t\r\n]*"
 _NUMBER_VALUE = f'"{_BLANKS}:{_BLANKS}-?[0-9]'
+#: A number that the parser may write in another form or refuse: with a fraction or exponent, -0, or very long.
+_REWRITTEN_NUMBER = f"[:,\\[]{_BLANKS}(?:-0|-?[0-9]+[.eE]|-?[0-9]{{19}})"
 _STRING_OR_NUMBER = (r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<![\w.+-])'
                      r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*[,\]}])')
 
 
 def _quote_numbers(body: Column) -> Column:
-    """The same JSON with marked strings in place of numbers; bodies without number values stay as they are."""
+    """The same JSON with marked strings in place of numbers.
+
+    Marking takes several times longer than parsing, so a body stays as it is if the parser
+    gives back all its numbers as they are written.
+    """
     # Every string comes out with an empty pair of marks behind it, every number between the two.
     marked = F.regexp_replace(body, _STRING_OR_NUMBER, "$1\x01$2\x02")
     quoted = F.replace(F.replace(F.replace(marked, F.lit("\x01\x02"), F.lit("")),
                                  F.lit("\x01"), F.lit('"' + _MARK_IN_JSON)), F.lit("\x02"), F.lit('"'))
     # A body that holds the marks itself is no JSON; the parser rejects it.
-    return F.when(body.rlike(_NUMBER_VALUE) & ~body.rlike("[\x01\x02]"), quoted).otherwise(body)
+    needed = body.rlike(_NUMBER_VALUE) & body.rlike(_REWRITTEN_NUMBER) & ~body.rlike("[\x01\x02]")
+    return F.when(needed, quoted).otherwise(body)
 
 
 def _plain_record(record: Column) -> Column:

@@ -16,7 +16,7 @@ from flightlake.plans import jobs
 from flightlake.plans.feed_load import FeedLoad, record_rules
 from flightlake.plans.validated_load import plan_validated_load
 from flightlake.session import DEFAULT_NOW
-from flightlake.sources.feed import classify_payloads, scan_payloads
+from flightlake.sources.feed import _quote_numbers, classify_payloads, scan_payloads
 from flightlake.sources.zone import overwrite_parquet
 from flightlake.store import StoredTable
 from flightlake.tables import read_table, read_tables
@@ -43,6 +43,16 @@ def test_only_one_whole_array_is_a_good_body(spark):
     assert [i for i in found if found[i]] == [0, 1, 2, 3], found
 
 
+def test_numbers_are_marked_only_where_the_parser_would_change_them(spark):
+    # Made-up bodies and the text of the number in each.
+    numbers = {"6209": False, "-17": False, "1.50": True, "1e3": True, "-0": True, "9" * 1100: True}
+    bodies = payloads(spark, ['[{"a": %s, "b": [%s]}]' % (n, n) for n in numbers])
+    marked = bodies.select("payload_id", (_quote_numbers(F.col("body")) != F.col("body")).alias("marked"))
+    assert [r.marked for r in marked.orderBy("payload_id").collect()] == list(numbers.values())
+    found = [r.record for r in scan_payloads(bodies).orderBy("payload_id").collect()]
+    assert found == [{"a": n, "b": f"[{n}]"} for n in numbers]
+
+
 def record(code: str, name: str | None) -> dict:
     return {"OD_FLIGHT_NUMBER": "1", "OD_RAL_CODE": code, "OD_RAL_NAME_EN": name, "OD_RAC_CODE": "x",
             "OD_RAP_CODE_NEXT": "AAA", "OD_RAP_CODE_DESTINATION": "BBB", "OD_STD": "2025-01-01T10:00",
